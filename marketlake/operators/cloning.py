@@ -32,21 +32,65 @@ def _copies(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
 
 
+# Up to this many rows, a sample is a plain top-n of the hash keys; beyond it
+# the cutoff key is found first, so no task ever holds n rows.
+TOP_N_LIMIT = 100_000
+_BUCKETS = 1 << 16
+
+
+def _sample_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(int(seed)), F.lit("sample"), *[F.col(c) for c in ORDER_COLUMNS])
+
+
+def _cutoff(keyed: DataFrame, n: int) -> tuple[int, int] | None:
+    """The n-th smallest ``_key`` and how many rows holding it are needed.
+
+    Each round counts the candidate keys in 65,536 equal ranges (an
+    aggregation whose result is at most 65,536 rows), keeps the range that
+    holds the n-th key and narrows to it; four rounds at most cover the
+    64-bit key space. ``None`` when there are no more than ``n`` rows.
+    """
+    lo, hi, need = -(1 << 63), (1 << 63) - 1, n
+    key = F.col("_key").cast("decimal(20,0)")
+    while True:
+        width = -(-(hi - lo + 1) // _BUCKETS)
+        bucket = F.floor((key - F.lit(lo)) / F.lit(width)).cast("bigint")
+        counts = (keyed.where((F.col("_key") >= F.lit(lo)) & (F.col("_key") <= F.lit(hi)))
+                  .groupBy(bucket.alias("b")).count().orderBy("b").collect())
+        seen = 0
+        for row in counts:
+            if seen + row["count"] >= need:
+                lo, hi = lo + row["b"] * width, min(hi, lo + (row["b"] + 1) * width - 1)
+                need -= seen
+                break
+            seen += row["count"]
+        else:
+            return None
+        if lo == hi:
+            return lo, need
+
+
 def sample_orders(orders: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` header rows drawn at random without replacement.
 
     Each row gets a hash of the seed and its values; the ``n`` smallest
     hashes win. Exact repeats share a hash, so they sit side by side in the
-    ranking and each copy counts as its own row. The top-n runs as a per-task
-    partial top-n followed by a merge, so no task holds more than ``n`` rows
-    and the table is never shuffled whole.
+    ranking and each copy counts as its own row. A small ``n`` runs as a
+    per-task partial top-n followed by a merge; a large one first finds the
+    cutoff hash (``_cutoff``) and then only filters, so the table is never
+    shuffled whole and no task holds more than its own rows.
     """
-    rows = orders.select(*ORDER_COLUMNS)
-    key = F.xxhash64(F.lit(int(seed)), F.lit("sample"), *[F.col(c) for c in ORDER_COLUMNS])
-    return (rows.withColumn("_key", key)
-            .orderBy("_key", *ORDER_COLUMNS)
-            .limit(int(n))
-            .select(*ORDER_COLUMNS))
+    keyed = orders.select(*ORDER_COLUMNS).withColumn("_key", _sample_key(seed))
+    if n <= TOP_N_LIMIT:
+        return keyed.orderBy("_key", *ORDER_COLUMNS).limit(int(n)).select(*ORDER_COLUMNS)
+    cut = _cutoff(keyed, int(n))
+    if cut is None:
+        return keyed.select(*ORDER_COLUMNS)
+    key, need = cut
+    below = keyed.where(F.col("_key") < F.lit(key))
+    # Rows sharing the cutoff hash are repeats of one row (or rare collisions).
+    at = keyed.where(F.col("_key") == F.lit(key)).orderBy(*ORDER_COLUMNS).limit(need)
+    return below.unionByName(at).select(*ORDER_COLUMNS)
 
 
 def _uuid_layout(hex32: Column) -> Column:
