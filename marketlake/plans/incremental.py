@@ -198,31 +198,77 @@ def _restrict(df: DataFrame, orders: DataFrame) -> DataFrame:
     return df.join(orders, "order_id", "left_semi")
 
 
+@dataclass
+class Changes:
+    """What new raw batches touch, stored once per refresh run and read back.
+
+    ``headers``: orders whose enriched header rows may change; ``lines``:
+    orders whose enriched lines may change; ``orders``: all changed orders;
+    ``months``/``ship_months``: purchase and shipping months of their raw
+    headers and lines; ``dates``: their purchase dates; ``products``: the
+    products on their raw lines. Each is small next to the tables, and
+    storing them cuts the lineage that every table refresh would otherwise
+    recompute.
+    """
+    headers: DataFrame
+    lines: DataFrame
+    orders: DataFrame
+    dates: DataFrame
+    products: DataFrame
+
+
+def _store_small(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def compute_changes(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
+                    new_raw: dict[str, DataFrame], tag: str) -> Changes:
+    """Compute and store the change sets of the batches in ``new_raw``."""
+    base = f"{root.rstrip('/')}/_work/changes-{tag}"
+    headers = _store_small(orders_changed_for_headers(all_raw, new_raw).distinct(),
+                           f"{base}/headers")
+    lines = _store_small(orders_changed_for_lines(all_raw, new_raw).distinct(), f"{base}/lines")
+    orders = _store_small(
+        headers.unionByName(lines).unionByName(_ids(new_raw["order_payments"]))
+        .unionByName(_ids(new_raw["order_reviews"])).distinct(), f"{base}/orders")
+    dates = _store_small(
+        _restrict(all_raw["orders"], orders)
+        .select(F.to_date("order_purchase_timestamp").alias("touched_date")).distinct(),
+        f"{base}/dates")
+    products = _store_small(
+        _restrict(all_raw["order_items"], orders).select("product_id")
+        .where(F.col("product_id").isNotNull()).distinct(), f"{base}/products")
+    return Changes(headers, lines, orders, dates, products)
+
+
+def _months_of(df: DataFrame, ts_col: str) -> list:
+    return _partition_values(df.select(month_start(F.col(ts_col)).alias("m")), "m")
+
+
 def refresh_orders_enriched(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
-                            new_raw: dict[str, DataFrame], upto: int) -> None:
+                            changes: Changes, upto: int) -> None:
     """Replace all stored rows of orders touched by new headers or customers."""
-    changed = orders_changed_for_headers(all_raw, new_raw).distinct()
+    changed = changes.headers
     headers = _restrict(all_raw["orders"], changed)
     recomputed = with_layout(silver.orders_enriched(headers, all_raw["customers"]),
                              "orders_enriched")
-    touched = _partition_values(
-        headers.select(month_start(F.col("order_purchase_timestamp")).alias("m")), "m")
-    replace_partitions(spark, root, "orders_enriched", recomputed, touched,
+    replace_partitions(spark, root, "orders_enriched", recomputed,
+                       _months_of(headers, "order_purchase_timestamp"),
                        lambda df: df.join(changed, "order_id", "left_anti"), upto)
 
 
 def refresh_order_items_enriched(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
-                                 new_raw: dict[str, DataFrame], upto: int) -> None:
+                                 changes: Changes, upto: int) -> None:
     """Replace all stored lines of orders touched by new lines or line dimensions."""
-    changed = orders_changed_for_lines(all_raw, new_raw).distinct()
+    changed = changes.lines
     items = _restrict(all_raw["order_items"], changed)
     recomputed = with_layout(
         silver.order_items_enriched(items, all_raw["products"], all_raw["sellers"],
                                     all_raw["product_category_name_translation"]),
         "order_items_enriched")
-    touched = _partition_values(
-        items.select(month_start(F.col("shipping_limit_date")).alias("m")), "m")
-    replace_partitions(spark, root, "order_items_enriched", recomputed, touched,
+    replace_partitions(spark, root, "order_items_enriched", recomputed,
+                       _months_of(items, "shipping_limit_date"),
                        lambda df: df.join(changed, "order_id", "left_anti"), upto)
 
 
@@ -238,28 +284,24 @@ def fact_for_orders(all_raw: dict[str, DataFrame], orders: DataFrame) -> DataFra
 
 
 def refresh_order_fact(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
-                       new_raw: dict[str, DataFrame], upto: int) -> None:
+                       changes: Changes, upto: int) -> None:
     """Replace all stored fact rows of changed orders, late payments and reviews included."""
-    changed = changed_orders(all_raw, new_raw)
+    changed = changes.orders
     recomputed = with_layout(fact_for_orders(all_raw, changed), "order_fact")
-    headers = _restrict(all_raw["orders"], changed)
-    touched = _partition_values(
-        headers.select(month_start(F.col("order_purchase_timestamp")).alias("m")), "m")
-    replace_partitions(spark, root, "order_fact", recomputed, touched,
+    months = _partition_values(
+        changes.dates.select(month_start(F.col("touched_date")).alias("m")), "m")
+    replace_partitions(spark, root, "order_fact", recomputed, months,
                        lambda df: df.join(changed, "order_id", "left_anti"), upto)
 
 
-def refresh_daily_sales_metrics(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
-                                new_raw: dict[str, DataFrame], fact: DataFrame,
-                                upto: int) -> None:
+def refresh_daily_sales_metrics(spark: SparkSession, root: str, changes: Changes,
+                                fact: DataFrame, upto: int) -> None:
     """Recompute every daily group on a purchase date of a changed order.
 
     ``fact`` is the stored, already refreshed fact table. Groups with a NULL
     state (or date) are matched null-safely like any other.
     """
-    changed = changed_orders(all_raw, new_raw)
-    dates = (_restrict(all_raw["orders"], changed)
-             .select(F.to_date("order_purchase_timestamp").alias("touched_date")).distinct())
+    dates = changes.dates
     months = _partition_values(dates.select(month_start(F.col("touched_date")).alias("m")), "m")
     fact_rows = fact.where(_in_partitions("order_month", months)) \
         .join(dates, F.col("order_date").eqNullSafe(F.col("touched_date")), "left_semi")
@@ -271,14 +313,10 @@ def refresh_daily_sales_metrics(spark: SparkSession, root: str, all_raw: dict[st
     replace_partitions(spark, root, "daily_sales_metrics", recomputed, months, drop_rows, upto)
 
 
-def refresh_product_performance_metrics(spark: SparkSession, root: str,
-                                        all_raw: dict[str, DataFrame],
-                                        new_raw: dict[str, DataFrame], fact: DataFrame,
-                                        upto: int) -> None:
+def refresh_product_performance_metrics(spark: SparkSession, root: str, changes: Changes,
+                                        fact: DataFrame, upto: int) -> None:
     """Recompute every product group of a product on a line of a changed order."""
-    changed = changed_orders(all_raw, new_raw)
-    products = (_restrict(all_raw["order_items"], changed).select("product_id")
-                .where(F.col("product_id").isNotNull()).distinct())
+    products = changes.products
     buckets = _partition_values(
         with_layout(products, "product_performance_metrics"), "product_bucket")
     fact_rows = fact.join(products, "product_id", "left_semi")

@@ -56,20 +56,20 @@ def _build_full(spark: SparkSession, root: str, table: str, raw: dict[str, DataF
 
 
 def _refresh_incremental(spark: SparkSession, root: str, table: str,
-                         all_raw: dict[str, DataFrame], new_raw: dict[str, DataFrame],
+                         all_raw: dict[str, DataFrame], changes: inc.Changes,
                          upto: int) -> None:
     if table == "orders_enriched":
-        inc.refresh_orders_enriched(spark, root, all_raw, new_raw, upto)
+        inc.refresh_orders_enriched(spark, root, all_raw, changes, upto)
     elif table == "order_items_enriched":
-        inc.refresh_order_items_enriched(spark, root, all_raw, new_raw, upto)
+        inc.refresh_order_items_enriched(spark, root, all_raw, changes, upto)
     elif table == "order_fact":
-        inc.refresh_order_fact(spark, root, all_raw, new_raw, upto)
+        inc.refresh_order_fact(spark, root, all_raw, changes, upto)
     elif table == "daily_sales_metrics":
         fact = inc.read_derived(spark, root, "order_fact")
-        inc.refresh_daily_sales_metrics(spark, root, all_raw, new_raw, fact, upto)
+        inc.refresh_daily_sales_metrics(spark, root, changes, fact, upto)
     else:
         fact = inc.read_derived(spark, root, "order_fact")
-        inc.refresh_product_performance_metrics(spark, root, all_raw, new_raw, fact, upto)
+        inc.refresh_product_performance_metrics(spark, root, changes, fact, upto)
 
 
 def _row_count(spark: SparkSession, root: str, table: str) -> int:
@@ -95,6 +95,9 @@ def refresh_pipeline(spark: SparkSession, root: str, targets: tuple[str, ...] =
     all_raw = store.read_raw_tables(spark, root, upto=upto)
     failed: list[str] = []
     current = {t for t, b in done.items() if b >= upto}
+    # Change sets depend only on the batches a table has not seen; tables
+    # that saw the same batches share them.
+    changes_after: dict[int, inc.Changes] = {}
     for table in wanted:
         start = rlog.now()
         last = done.get(table)
@@ -116,8 +119,11 @@ def refresh_pipeline(spark: SparkSession, root: str, targets: tuple[str, ...] =
                 if staged is not None and staged > last:
                     # A stopped run left a complete replacement; put it in place first.
                     inc.apply_staged(spark, root, table)
-                new_raw = store.read_raw_tables(spark, root, after=last, upto=upto)
-                _refresh_incremental(spark, root, table, all_raw, new_raw, upto)
+                if last not in changes_after:
+                    new_raw = store.read_raw_tables(spark, root, after=last, upto=upto)
+                    changes_after[last] = inc.compute_changes(
+                        spark, root, all_raw, new_raw, f"after-{last}")
+                _refresh_incremental(spark, root, table, all_raw, changes_after[last], upto)
             rows = _row_count(spark, root, table)
             current.add(table)
             rlog.append_log(spark, root, table, action, "SUCCEEDED", trigger, start, rlog.now(),
