@@ -177,9 +177,7 @@ def apply_staged(spark: SparkSession, root: str, table: str) -> int | None:
     staged = store.try_read(spark, store.staging_path(root, table))
     if staged is None:
         return None
-    # Keep each touched partition in one output file set per task.
-    rows = staged.repartition(layout.column)
-    store.overwrite_partitions(rows.drop("_upto"), root, table, layout.column)
+    store.overwrite_partitions(staged.drop("_upto"), root, table, layout.column)
     return None
 
 

@@ -76,7 +76,7 @@ def append_raw_batch(df: DataFrame, root: str, table: str, batch_id: int,
     dynamic partition overwrite: writing the same batch again, as after a
     restart, replaces its earlier rows instead of adding them twice.
     """
-    rows = stored_rows(df, table, batch_id, source_file)
+    rows = stored_rows(df, table, batch_id, source_file).hint("rebalance")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(raw_path(root, table)))
 
@@ -160,9 +160,20 @@ def latest_batch(spark: SparkSession, root: str) -> int | None:
     return None if value is None else int(value)
 
 
+def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows grouped by output partition into tasks of a sensible size.
+
+    The ``rebalance`` hint lets adaptive execution co-locate each partition
+    value and split an oversized one, so a big month is written by several
+    tasks and small ones are not scattered over every task as tiny files.
+    """
+    return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+
+
 def write_table(df: DataFrame, root: str, table: str, partition_by: str | None) -> None:
     """Replace a whole derived table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _balanced(df, partition_by).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(table_path(root, table))
@@ -170,7 +181,8 @@ def write_table(df: DataFrame, root: str, table: str, partition_by: str | None)
 
 def overwrite_partitions(df: DataFrame, root: str, table: str, partition_by: str) -> None:
     """Replace only the partitions of a derived table that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_balanced(df, partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by).parquet(table_path(root, table)))
 
 
