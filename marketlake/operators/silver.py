@@ -10,6 +10,9 @@ The category translation is the one side with a fixed, tiny size, so it is
 always broadcast. Payments and reviews are rolled up to one row per order
 before they meet the lines, so they cannot fan out. The three joins of the
 fact table share the key ``order_id``, so the lines are shuffled once on it.
+Lines without a seller skip the seller join instead of all landing in one
+task; adaptive execution splits what remains skewed (one seller may hold a
+large share of all lines).
 """
 
 from __future__ import annotations
@@ -80,6 +83,19 @@ def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _left_join_skipping_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``, with NULL-key rows kept out of the shuffle.
+
+    A NULL key never matches, yet a shuffled join would send every such row
+    to one task; those rows bypass the join and get NULL right-hand columns.
+    """
+    extra = [f for f in right.schema.fields if f.name != key]
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.where(F.col(key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched)
+
+
 def order_items_enriched(items: DataFrame, products: DataFrame, sellers: DataFrame,
                          translation: DataFrame) -> DataFrame:
     """Order lines with product, seller, English category, line total and freight ratio.
@@ -96,9 +112,9 @@ def order_items_enriched(items: DataFrame, products: DataFrame, sellers: DataFra
     s = sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix")
     # The translation has one row per category and does not grow with the data.
     t = F.broadcast(translation.select("product_category_name", "product_category_name_english"))
-    joined = (i.join(p, "product_id", "left")
-               .join(s, "seller_id", "left")
-               .join(t, "product_category_name", "left"))
+    with_product = i.join(p, "product_id", "left")
+    joined = _left_join_skipping_nulls(with_product, s, "seller_id") \
+        .join(t, "product_category_name", "left")
     price = F.col("price")
     freight = F.col("freight_value")
     return joined.select(
