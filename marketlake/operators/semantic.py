@@ -96,13 +96,15 @@ def related_attributes(tables: dict[str, DataFrame], alias: str, columns: list[s
     keys = RELATIONSHIPS[alias]
     related = _table(tables, alias)
     one_per_key = related.groupBy(*[F.col(k).alias(f"_rel_{k}") for k in keys]).agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in columns])
+        *[F.first(c, ignorenulls=True).alias(f"_rel_{c}") for c in columns])
     fact = _table(tables, "fact")
     if keep is not None:
         fact = fact.select(*keep)
     cond = [F.col(k).eqNullSafe(F.col(f"_rel_{k}")) for k in keys]
     out = fact.join(one_per_key, cond, "left")
-    return out.select(*fact.columns, *columns)
+    # A requested column the fact table also has is taken from the related table.
+    own = [c for c in fact.columns if c not in columns]
+    return out.select(*own, *[F.col(f"_rel_{c}").alias(c) for c in columns])
 
 
 def _resolve(alias: str, label_or_column: str) -> str:

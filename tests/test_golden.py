@@ -110,3 +110,31 @@ def test_full_products_rebuild_matches_incremental(spark, scratch):
     want = _build_all(frames(spark, rows))["product_performance_metrics"]
     got = incremental.read_derived(spark, scratch, "product_performance_metrics")
     assert _same(got, want)
+
+
+def test_a_stopped_refresh_completes_on_the_next_run(spark, scratch, monkeypatch):
+    pipeline.load_tables(frames(spark), scratch, batch_id=0)
+    pipeline.refresh_pipeline(spark, scratch)
+    table, row = LATE_ROWS[2]
+    pipeline.load_tables(one_row(spark, table, row), scratch, batch_id=1)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(incremental, "refresh_daily_sales_metrics", stop)
+    log = {r["name"]: r for r in pipeline.refresh_pipeline(spark, scratch).collect()}
+    assert log["daily_sales_metrics"]["state"] == "FAILED"
+    assert log["order_fact"]["state"] == "SUCCEEDED"
+    monkeypatch.undo()
+
+    log = {r["name"]: r for r in pipeline.refresh_pipeline(spark, scratch).collect()}
+    assert log["daily_sales_metrics"]["refresh_action"] == "INCREMENTAL"
+    assert log["order_fact"]["refresh_action"] == "NO_DATA"
+    rows = {t: list(v) for t, v in ROWS.items()}
+    rows[table] = rows[table] + [row]
+    want = _build_all(frames(spark, rows))
+    for name in DERIVED_TABLES:
+        got = incremental.read_derived(spark, scratch, name)
+        assert _same(got, want[name].select(*got.columns)), name
+    errors = refresh_log.history(spark, scratch).where("state = 'FAILED'").collect()
+    assert len(errors) == 1 and "executor lost" in errors[0]["error_message"]
