@@ -25,11 +25,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "marketlake",
+def build_session(master: str | None = "local[*]", app_name: str = "marketlake",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the settings in ``RECOMMENDED_CONF``."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create or fetch a session with the settings in ``RECOMMENDED_CONF``.
+
+    With ``master=None`` the master comes from the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
