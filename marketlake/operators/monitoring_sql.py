@@ -92,3 +92,11 @@ counts AS (
 SELECT s.name, s.target_lag, s.scheduling_state, CAST(c.n AS BIGINT) AS row_count
 FROM refresh_status s LEFT JOIN counts c ON s.name = c.name
 WHERE s.schema_name = 'ANALYTICS' ORDER BY s.name"""
+
+LAST_REFRESHES_SQL = f"""
+SELECT name, refresh_action, state, refresh_trigger, duration_seconds FROM (
+  SELECT name, refresh_action, state, refresh_trigger, {_DURATION} AS duration_seconds,
+         refresh_start_time
+  FROM refresh_history WHERE schema_name = 'ANALYTICS'
+  ORDER BY refresh_start_time DESC NULLS LAST, name ASC
+  LIMIT 10)"""

@@ -51,3 +51,16 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
        CAST(sum(total_revenue) AS DECIMAL(32,2)) AS revenue,
        {exact_mean_sql('avg_review_score', 2, 2)} AS avg_score
 FROM daily_sales_metrics GROUP BY 1 ORDER BY month"""
+
+LATEST_DAILY_METRICS_SQL = f"""WITH {GOLD_CTES}
+SELECT * FROM daily_sales_metrics
+ORDER BY order_date DESC NULLS LAST, customer_state ASC NULLS LAST, day_name ASC NULLS LAST
+LIMIT 5"""
+
+TOP_PRODUCTS_SQL = f"""WITH {GOLD_CTES}
+SELECT product_id, category_english, seller_id, seller_state, order_count, total_units_sold,
+       total_revenue, avg_review_score, satisfaction_rate
+FROM product_performance_metrics
+ORDER BY total_revenue DESC NULLS LAST, product_id ASC NULLS LAST, seller_id ASC NULLS LAST,
+         category_english ASC NULLS LAST, seller_state ASC NULLS LAST
+LIMIT 10"""

@@ -28,6 +28,9 @@ CASES = {
                                 reports_sql.HIGH_FREIGHT_CATEGORIES_SQL),
     "seller_scorecards": (jobs.seller_scorecards, reports_sql.SELLER_SCORECARDS_SQL),
     "monthly_revenue": (jobs.monthly_revenue, reports_sql.MONTHLY_REVENUE_SQL),
+    "latest_daily_metrics": (jobs.latest_daily_metrics, reports_sql.LATEST_DAILY_METRICS_SQL),
+    "top_products": (jobs.top_products, reports_sql.TOP_PRODUCTS_SQL),
+    "last_refreshes": (jobs.last_refreshes, monitoring_sql.LAST_REFRESHES_SQL),
     "daily_revenue_trend": (jobs.daily_revenue_trend, questions_sql.DAILY_REVENUE_TREND_SQL),
     "state_delivery_delays": (jobs.state_delivery_delays,
                               questions_sql.STATE_DELIVERY_DELAYS_SQL),
