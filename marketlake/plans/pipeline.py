@@ -16,6 +16,8 @@ and its lineage is cut by the write, rather than recomputed per gold table.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +78,25 @@ def _row_count(spark: SparkSession, root: str, table: str) -> int:
     return store.read_table(spark, root, table).count()
 
 
+# Tables of one stage depend only on earlier stages, so their Spark jobs can
+# run at the same time.
+STAGES: tuple[tuple[str, ...], ...] = (
+    ("orders_enriched", "order_items_enriched"),
+    ("order_fact",),
+    ("daily_sales_metrics", "product_performance_metrics"),
+)
+
+
+def run_concurrently(tasks: list[Callable[[], None]]) -> None:
+    """Run independent Spark actions from a small thread pool; Spark schedules their jobs together."""
+    if len(tasks) == 1:
+        tasks[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def refresh_pipeline(spark: SparkSession, root: str, targets: tuple[str, ...] = DERIVED_TABLES,
                      full: bool = False, full_tables: tuple[str, ...] = (),
                      trigger: str = "MANUAL") -> DataFrame:
@@ -91,23 +112,24 @@ def refresh_pipeline(spark: SparkSession, root: str, targets: tuple[str, ...] =
         raise ValueError(f"no raw rows are stored under {root}")
     done = rlog.processed_batches(spark, root)
     needs_fact = any(t in GOLD_TABLES for t in targets)
-    wanted = [t for t in DERIVED_TABLES if t in targets or (t == "order_fact" and needs_fact)]
+    wanted = {t for t in DERIVED_TABLES if t in targets or (t == "order_fact" and needs_fact)}
     all_raw = store.read_raw_tables(spark, root, upto=upto)
-    failed: list[str] = []
+    failed: set[str] = set()
     current = {t for t, b in done.items() if b >= upto}
     # Change sets depend only on the batches a table has not seen; tables
     # that saw the same batches share them.
     changes_after: dict[int, inc.Changes] = {}
-    for table in wanted:
+
+    def action_of(table: str) -> str:
+        last = done.get(table)
+        if full or table in full_tables or last is None \
+                or store.read_table(spark, root, table) is None:
+            return FULL
+        return NO_DATA if last >= upto else INCREMENTAL
+
+    def refresh_one(table: str, action: str) -> None:
         start = rlog.now()
         last = done.get(table)
-        stored = store.read_table(spark, root, table)
-        if full or table in full_tables or last is None or stored is None:
-            action = FULL
-        elif last >= upto:
-            action = NO_DATA
-        else:
-            action = INCREMENTAL
         try:
             if table in GOLD_TABLES and "order_fact" in failed:
                 raise RuntimeError("upstream table order_fact was not refreshed")
@@ -119,20 +141,27 @@ def refresh_pipeline(spark: SparkSession, root: str, targets: tuple[str, ...] =
                 if staged is not None and staged > last:
                     # A stopped run left a complete replacement; put it in place first.
                     inc.apply_staged(spark, root, table)
-                if last not in changes_after:
-                    new_raw = store.read_raw_tables(spark, root, after=last, upto=upto)
-                    changes_after[last] = inc.compute_changes(
-                        spark, root, all_raw, new_raw, f"after-{last}")
                 _refresh_incremental(spark, root, table, all_raw, changes_after[last], upto)
             rows = _row_count(spark, root, table)
-            current.add(table)
             rlog.append_log(spark, root, table, action, "SUCCEEDED", trigger, start, rlog.now(),
                             None, run_id, upto, rows)
         except Exception as exc:  # every failure is logged, then the run goes on
-            failed.append(table)
+            failed.add(table)
             message = f"{type(exc).__name__}: {exc}"[:2000]
             rlog.append_log(spark, root, table, action, "FAILED", trigger, start, rlog.now(),
                             message, run_id, None, None)
+
+    for stage in STAGES:
+        tables = [t for t in stage if t in wanted]
+        actions = {t: action_of(t) for t in tables}
+        for t, action in actions.items():
+            last = done.get(t)
+            if action == INCREMENTAL and last not in changes_after:
+                new_raw = store.read_raw_tables(spark, root, after=last, upto=upto)
+                changes_after[last] = inc.compute_changes(
+                    spark, root, all_raw, new_raw, f"after-{last}")
+        run_concurrently([lambda t=t: refresh_one(t, actions[t]) for t in tables])
+        current.update(t for t in tables if t not in failed)
     return (rlog.read_log(spark, root).where(F.col("run_id") == F.lit(run_id))
             .select("name", "refresh_action", "state", "row_count"))
 
@@ -144,5 +173,5 @@ def read_derived_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def load_tables(tables: dict[str, DataFrame], root: str, batch_id: int = 0) -> None:
     """Store already typed raw tables as one batch (an initial load from exports)."""
-    for name, df in tables.items():
-        store.append_raw_batch(df, root, name, batch_id)
+    run_concurrently([lambda name=name, df=df: store.append_raw_batch(df, root, name, batch_id)
+                      for name, df in tables.items()])

@@ -10,6 +10,7 @@ highest ``last_batch_id`` of its succeeded rows.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ LOG_SCHEMA = T.StructType(list(REFRESH_HISTORY_SCHEMA.fields) + [
 ])
 
 
+# Appends to one folder must not overlap: each write commits through the
+# folder's shared temporary directory.
+_APPEND_LOCK = threading.Lock()
+
+
 def log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_log/refresh_history"
 
@@ -41,8 +47,9 @@ def append_log(spark: SparkSession, root: str, name: str, action: str, state: st
                row_count: int | None) -> None:
     row = (name, SCHEMA_NAME, action, state, trigger, start, end, error, run_id,
            last_batch_id, row_count)
-    spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append") \
-        .parquet(log_path(root))
+    with _APPEND_LOCK:
+        spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(log_path(root))
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:

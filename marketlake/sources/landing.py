@@ -19,6 +19,8 @@ Quoted fields may span lines, so a file is parsed by one task
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,17 +173,22 @@ def load_raw_landing(spark: SparkSession, landing: str, root: str,
     if batch_id is None:
         latest = store.latest_batch(spark, root)
         batch_id = 0 if latest is None else latest + 1
-    for table in tables:
+
+    def load_one(table: str) -> None:
         folder = f"{landing.rstrip('/')}/{LANDING_FOLDERS[table]}"
         try:
             text = read_csv_folder(spark, folder, table, with_source=True)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):
-                continue
+                return
             raise
         fresh = text.join(_loaded_files(spark, root, table), store.SOURCE_FILE, "left_anti")
-        rows = parse_landing(fresh, table)
-        store.append_raw_batch(rows, root, table, batch_id)
+        store.append_raw_batch(parse_landing(fresh, table), root, table, batch_id)
+
+    # The tables are independent, so their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for future in [pool.submit(load_one, t) for t in tables]:
+            future.result()
     return landing_counts(spark, root, tables)
 
 
