@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.timefns import month_start
 from marketlake.operators import gold, silver
+from marketlake.plans.parallel import run_concurrently
 from marketlake.sources import store
 
 PRODUCT_BUCKETS = 64
@@ -224,19 +225,22 @@ def compute_changes(spark: SparkSession, root: str, all_raw: dict[str, DataFrame
                     new_raw: dict[str, DataFrame], tag: str) -> Changes:
     """Compute and store the change sets of the batches in ``new_raw``."""
     base = f"{root.rstrip('/')}/_work/changes-{tag}"
-    headers = _store_small(orders_changed_for_headers(all_raw, new_raw).distinct(),
-                           f"{base}/headers")
-    lines = _store_small(orders_changed_for_lines(all_raw, new_raw).distinct(), f"{base}/lines")
+    headers, lines = run_concurrently([
+        lambda: _store_small(orders_changed_for_headers(all_raw, new_raw).distinct(),
+                             f"{base}/headers"),
+        lambda: _store_small(orders_changed_for_lines(all_raw, new_raw).distinct(),
+                             f"{base}/lines")])
     orders = _store_small(
         headers.unionByName(lines).unionByName(_ids(new_raw["order_payments"]))
         .unionByName(_ids(new_raw["order_reviews"])).distinct(), f"{base}/orders")
-    dates = _store_small(
-        _restrict(all_raw["orders"], orders)
-        .select(F.to_date("order_purchase_timestamp").alias("touched_date")).distinct(),
-        f"{base}/dates")
-    products = _store_small(
-        _restrict(all_raw["order_items"], orders).select("product_id")
-        .where(F.col("product_id").isNotNull()).distinct(), f"{base}/products")
+    dates, products = run_concurrently([
+        lambda: _store_small(
+            _restrict(all_raw["orders"], orders)
+            .select(F.to_date("order_purchase_timestamp").alias("touched_date")).distinct(),
+            f"{base}/dates"),
+        lambda: _store_small(
+            _restrict(all_raw["order_items"], orders).select("product_id")
+            .where(F.col("product_id").isNotNull()).distinct(), f"{base}/products")])
     return Changes(headers, lines, orders, dates, products)
 
 

@@ -16,14 +16,13 @@ and its lineage is cut by the write, rather than recomputed per gold table.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import gold, silver
 from marketlake.plans import incremental as inc
+from marketlake.plans.parallel import run_concurrently
 from marketlake.plans import refresh_log as rlog
 from marketlake.schemas import DERIVED_TABLES, GOLD_TABLES
 from marketlake.sources import store
@@ -87,16 +86,6 @@ STAGES: tuple[tuple[str, ...], ...] = (
 )
 
 
-def run_concurrently(tasks: list[Callable[[], None]]) -> None:
-    """Run independent Spark actions from a small thread pool; Spark schedules their jobs together."""
-    if len(tasks) == 1:
-        tasks[0]()
-        return
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        for future in [pool.submit(t) for t in tasks]:
-            future.result()
-
-
 def refresh_pipeline(spark: SparkSession, root: str, targets: tuple[str, ...] = DERIVED_TABLES,
                      full: bool = False, full_tables: tuple[str, ...] = (),
                      trigger: str = "MANUAL") -> DataFrame:

@@ -19,13 +19,12 @@ Quoted fields may span lines, so a file is parsed by one task
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.plans.parallel import run_concurrently
 from marketlake.schemas import LANDING_FOLDERS, RAW_SCHEMAS, RAW_TABLES, REQUIRED
 from marketlake.sources import store
 
@@ -186,9 +185,7 @@ def load_raw_landing(spark: SparkSession, landing: str, root: str,
         store.append_raw_batch(parse_landing(fresh, table), root, table, batch_id)
 
     # The tables are independent, so their loads run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        for future in [pool.submit(load_one, t) for t in tables]:
-            future.result()
+    run_concurrently([lambda t=t: load_one(t) for t in tables])
     return landing_counts(spark, root, tables)
 
 
