@@ -186,6 +186,22 @@ def overwrite_partitions(df: DataFrame, root: str, table: str, partition_by: str
        .partitionBy(partition_by).parquet(table_path(root, table)))
 
 
+def materialize(df: DataFrame, path: str, partition_by: str | None = None,
+                empty: bool = False) -> DataFrame:
+    """Create or replace a stored table at ``path`` and scan it back.
+
+    With ``empty`` only the schema is stored, as for a table that exists but
+    has not been filled yet. The returned frame reads the stored files, so
+    its lineage starts there.
+    """
+    rows = df.limit(0) if empty else _balanced(df, partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, table: str,
                schema: T.StructType | None = None) -> DataFrame | None:
     return try_read(spark, table_path(root, table), schema)

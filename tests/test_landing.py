@@ -121,3 +121,11 @@ def test_conform_raw_reorders_and_casts(spark):
     back = conform_raw(text, "order_items")
     assert back.columns == items.columns
     assert back.exceptAll(items).count() == 0 and items.exceptAll(back).count() == 0
+
+
+def test_materialize_round_trip_and_empty(spark, scratch):
+    items = read_parquet_tables(spark, data_dir("odd"), ("order_items",))["order_items"]
+    back = store.materialize(items, f"{scratch}/items")
+    assert back.exceptAll(items).count() == 0 and items.exceptAll(back).count() == 0
+    empty = store.materialize(items, f"{scratch}/empty", empty=True)
+    assert empty.count() == 0 and empty.schema == items.schema
