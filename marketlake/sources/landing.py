@@ -136,22 +136,46 @@ def split_rejects(text: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return good, rejected
 
 
+def _files_path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/_files/{table}"
+
+
+_FILES_SCHEMA = T.StructType([T.StructField(store.SOURCE_FILE, T.StringType()),
+                              T.StructField(store.BATCH, T.LongType())])
+
+
 def _loaded_files(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Files whose rows (good or rejected) are already stored for ``table``."""
+    """Files whose rows (good or rejected) are already stored for ``table``.
+
+    Each load records its files in a small per-batch file log. Raw batches
+    newer than the log (a load stopped before recording) and the streaming
+    sink are read for their file names as well; the batch filter prunes the
+    older raw partitions, so the raw table is not scanned whole.
+    """
+    log = store.try_read(spark, _files_path(root, table), _FILES_SCHEMA)
+    logged_upto = None
     parts = []
-    for path in (store.raw_path(root, table), store.landed_path(root, table)):
-        df = store.try_read(spark, path, store.stored_raw_schema(table))
-        if df is not None:
-            parts.append(df.select(store.SOURCE_FILE).where(F.col(store.SOURCE_FILE).isNotNull()))
-    if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField(store.SOURCE_FILE,
-                                                                      T.StringType())]))
+    if log is not None:
+        logged_upto = log.agg(F.max(store.BATCH)).first()[0]
+        parts.append(log.select(store.SOURCE_FILE))
+    recent = store.read_raw(spark, root, table, after=logged_upto, include_rejected=True)
+    parts.append(recent.select(store.SOURCE_FILE).where(F.col(store.SOURCE_FILE).isNotNull()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
+def _record_files(spark: SparkSession, root: str, table: str, batch_id: int) -> None:
+    """Add the files stored in ``batch_id`` to the file log (replacing that batch's entry)."""
+    files = (store.read_raw(spark, root, table, after=batch_id - 1, upto=batch_id,
+                            include_rejected=True)
+             .where(F.col(store.SOURCE_FILE).isNotNull())
+             .select(store.SOURCE_FILE, store.BATCH).distinct())
+    (files.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(store.BATCH).parquet(_files_path(root, table)))
+
+
 def parse_landing(text: DataFrame, table: str) -> DataFrame:
     """Text rows with source file to stored raw rows: typed, NULL tokens applied, rejects flagged."""
     cols = [f.name for f in RAW_SCHEMAS[table].fields]
@@ -183,6 +207,7 @@ def load_raw_landing(spark: SparkSession, landing: str, root: str,
             raise
         fresh = text.join(_loaded_files(spark, root, table), store.SOURCE_FILE, "left_anti")
         store.append_raw_batch(parse_landing(fresh, table), root, table, batch_id)
+        _record_files(spark, root, table, batch_id)
 
     # The tables are independent, so their loads run as concurrent Spark jobs.
     run_concurrently([lambda t=t: load_one(t) for t in tables])
