@@ -173,6 +173,10 @@ def ask(tables: dict[str, DataFrame], question: str) -> DataFrame:
     if "seller" in q and "satisfaction" in q:
         return questions.top_sellers_by_satisfaction(product, int(_number(q, 50)))
     if "weekend" in q:
+        if "month" in q:
+            # "over the last n months": counted back from the newest order date.
+            latest = daily.agg(F.max("order_date")).first()[0]
+            return questions.weekend_vs_weekday(daily, latest, int(_number(q, 3)))
         return questions.weekend_vs_weekday(daily)
     if "delay" in q and "categor" in q:
         return questions.category_delivery_delays(fact)

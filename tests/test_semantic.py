@@ -71,6 +71,10 @@ def test_ask_routes_to_the_catalogue(tables):
                                    "item price")
     assert _same(freight, questions.categories_over_freight_ratio(
         tables["product_performance_metrics"], 0.20))
+    recent = semantic.ask(tables, "Compare weekend vs weekday order volumes over the last 3 months")
+    latest = tables["daily_sales_metrics"].agg(F.max("order_date")).first()[0]
+    assert _same(recent, questions.weekend_vs_weekday(tables["daily_sales_metrics"], latest, 3))
+    assert recent.agg(F.sum("orders")).first()[0] < weekend.agg(F.sum("orders")).first()[0]
     with pytest.raises(ValueError):
         semantic.ask(tables, "How is the weather?")
 
