@@ -100,3 +100,22 @@ SELECT name, refresh_action, state, refresh_trigger, duration_seconds FROM (
   FROM refresh_history WHERE schema_name = 'ANALYTICS'
   ORDER BY refresh_start_time DESC NULLS LAST, name ASC
   LIMIT 10)"""
+
+VALIDATE_REFRESH_SQL = f"""WITH {GOLD_CTES},
+top3 AS (
+  SELECT category_english, row_number() OVER (
+           ORDER BY revenue DESC NULLS LAST, category_english ASC NULLS LAST) AS rank
+  FROM (SELECT category_english, sum(total_revenue) AS revenue
+        FROM product_performance_metrics GROUP BY category_english)
+  QUALIFY rank <= 3)
+SELECT 'orders_enriched rows' AS metric, CAST(count(*) AS VARCHAR) AS value FROM orders_enriched
+UNION ALL SELECT 'order_items_enriched rows', CAST(count(*) AS VARCHAR) FROM items_enriched
+UNION ALL SELECT 'order_fact rows', CAST(count(*) AS VARCHAR) FROM order_fact
+UNION ALL SELECT 'daily_sales_metrics rows', CAST(count(*) AS VARCHAR) FROM daily_sales_metrics
+UNION ALL SELECT 'product_performance_metrics rows', CAST(count(*) AS VARCHAR)
+          FROM product_performance_metrics
+UNION ALL SELECT 'distinct orders in fact', CAST(count(DISTINCT order_id) AS VARCHAR)
+          FROM order_fact
+UNION ALL SELECT 'latest order_date', strftime(max(order_date), '%Y-%m-%d')
+          FROM daily_sales_metrics
+UNION ALL SELECT 'top category ' || CAST(rank AS VARCHAR), category_english FROM top3"""

@@ -56,6 +56,7 @@ CASES = {
     "recent_refresh_errors": (jobs.recent_refresh_errors, monitoring_sql.RECENT_REFRESH_ERRORS_SQL),
     "monitoring_summary": (jobs.monitoring_summary, monitoring_sql.MONITORING_SUMMARY_SQL),
     "table_overview": (jobs.table_overview, monitoring_sql.TABLE_OVERVIEW_SQL),
+    "validate_refresh": (jobs.validate_refresh, monitoring_sql.VALIDATE_REFRESH_SQL),
     "raw_row_counts": (jobs.raw_row_counts, monitoring_sql.RAW_ROW_COUNTS_SQL),
     "derived_table_counts": (jobs.derived_table_counts, monitoring_sql.DERIVED_TABLE_COUNTS_SQL),
     "reconcile_gold_revenue": (jobs.reconcile_gold_revenue,
