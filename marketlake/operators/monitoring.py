@@ -149,11 +149,17 @@ def validate_refresh(derived: dict[str, DataFrame], top_categories_df: DataFrame
     newest = derived["daily_sales_metrics"].agg(
         F.date_format(F.max("order_date"), "yyyy-MM-dd").alias("value")) \
         .select(F.lit("latest order_date").alias("metric"), "value")
-    w = Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category_english"))
-    top3 = (top_categories_df.select("category_english", "revenue").limit(3)
-            .select(F.row_number().over(w).alias("rank"), "category_english")
-            .select(F.concat(F.lit("top category "), F.col("rank").cast("string")).alias("metric"),
-                    F.col("category_english").alias("value")))
+    # The report holds at most three rows; ranking them in one sorted array
+    # avoids a window without partitions. NULL revenue sorts last.
+    ranked = top_categories_df.select("category_english", "revenue").limit(3).agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.col("revenue").isNull().alias("no_revenue"),
+            (-F.col("revenue")).alias("neg_revenue"),
+            F.col("category_english").isNull().alias("no_category"),
+            F.col("category_english").alias("category_english")))).alias("ranked"))
+    top3 = ranked.select(F.posexplode("ranked").alias("pos", "row")).select(
+        F.concat(F.lit("top category "), (F.col("pos") + 1).cast("string")).alias("metric"),
+        F.col("row.category_english").alias("value"))
     return counts.unionByName(fact_orders).unionByName(newest).unionByName(top3)
 
 
