@@ -65,3 +65,17 @@ def test_files_arriving_over_time_end_equal_to_a_full_build(spark, scratch):
     # A restart with nothing new changes nothing.
     log = {r["name"]: r["refresh_action"] for r in refresh_cycle(spark, landing, root).collect()}
     assert set(log.values()) == {"NO_DATA"}
+
+
+def test_stream_refresh_runs_cycles_and_logs_each(spark, scratch):
+    from marketlake.plans import refresh_log
+    from marketlake.streaming.refresh import stream_refresh
+    landing, root = f"{scratch}/landing", f"{scratch}/store"
+    for table, rows in ROWS.items():
+        _land(landing, table, "all", rows)
+    stream_refresh(spark, landing, root, interval_seconds=0, max_cycles=2)
+    log = refresh_log.history(spark, root).collect()
+    assert len(log) == 2 * len(DERIVED_TABLES)
+    assert {r["refresh_trigger"] for r in log} == {"SCHEDULED"}
+    assert sorted(r["refresh_action"] for r in log if r["name"] == "order_fact") == \
+        ["FULL", "NO_DATA"]
