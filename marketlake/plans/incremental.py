@@ -197,6 +197,32 @@ def _restrict(df: DataFrame, orders: DataFrame) -> DataFrame:
     return df.join(orders, "order_id", "left_semi")
 
 
+def _used_rows(dim: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a dimension table whose ``key`` occurs in ``rows``.
+
+    A left join from a few changed lines cannot broadcast those lines, so it
+    would shuffle the whole dimension table; narrowing the dimension first
+    by a semi join on the (small) set of used keys keeps the lookup small.
+    """
+    used = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    return dim.join(used, key, "left_semi")
+
+
+def _silver_for(all_raw: dict[str, DataFrame], headers: DataFrame | None,
+                items: DataFrame | None) -> tuple[DataFrame | None, DataFrame | None]:
+    """Enriched orders and lines for already restricted headers and lines."""
+    oe = ie = None
+    if headers is not None:
+        oe = silver.orders_enriched(
+            headers, _used_rows(all_raw["customers"], headers, "customer_id"))
+    if items is not None:
+        products = _used_rows(all_raw["products"], items, "product_id")
+        ie = silver.order_items_enriched(
+            items, products, _used_rows(all_raw["sellers"], items, "seller_id"),
+            all_raw["product_category_name_translation"])
+    return oe, ie
+
+
 @dataclass
 class Changes:
     """What new raw batches touch, stored once per refresh run and read back.
@@ -253,8 +279,8 @@ def refresh_orders_enriched(spark: SparkSession, root: str, all_raw: dict[str, D
     """Replace all stored rows of orders touched by new headers or customers."""
     changed = changes.headers
     headers = _restrict(all_raw["orders"], changed)
-    recomputed = with_layout(silver.orders_enriched(headers, all_raw["customers"]),
-                             "orders_enriched")
+    oe, _ = _silver_for(all_raw, headers, None)
+    recomputed = with_layout(oe, "orders_enriched")
     replace_partitions(spark, root, "orders_enriched", recomputed,
                        _months_of(headers, "order_purchase_timestamp"),
                        lambda df: df.join(changed, "order_id", "left_anti"), upto)
@@ -265,10 +291,8 @@ def refresh_order_items_enriched(spark: SparkSession, root: str, all_raw: dict[s
     """Replace all stored lines of orders touched by new lines or line dimensions."""
     changed = changes.lines
     items = _restrict(all_raw["order_items"], changed)
-    recomputed = with_layout(
-        silver.order_items_enriched(items, all_raw["products"], all_raw["sellers"],
-                                    all_raw["product_category_name_translation"]),
-        "order_items_enriched")
+    _, ie = _silver_for(all_raw, None, items)
+    recomputed = with_layout(ie, "order_items_enriched")
     replace_partitions(spark, root, "order_items_enriched", recomputed,
                        _months_of(items, "shipping_limit_date"),
                        lambda df: df.join(changed, "order_id", "left_anti"), upto)
@@ -278,9 +302,7 @@ def fact_for_orders(all_raw: dict[str, DataFrame], orders: DataFrame) -> DataFra
     """Fact rows of the given orders, computed from all of their raw rows."""
     headers = _restrict(all_raw["orders"], orders)
     items = _restrict(all_raw["order_items"], orders)
-    oe = silver.orders_enriched(headers, all_raw["customers"])
-    ie = silver.order_items_enriched(items, all_raw["products"], all_raw["sellers"],
-                                     all_raw["product_category_name_translation"])
+    oe, ie = _silver_for(all_raw, headers, items)
     return silver.order_fact(oe, ie, _restrict(all_raw["order_payments"], orders),
                              _restrict(all_raw["order_reviews"], orders))
 
