@@ -17,6 +17,10 @@ The earliest source coordinate of each path or window, smallest document id
 and then earliest word, is kept; every other place that holds it is removed.
 Anchors and path or window hashes must agree together, and both describe the
 same words, so that unrelated passages are not confused.
+
+Paths cross the network once, by anchor. Tasks first settle the copies among
+the texts they hold and send each path once, so that a passage in a third of
+all documents does not gather in one task.
 """
 
 from __future__ import annotations
@@ -25,39 +29,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.frames import with_fields, without
-from marketlake.llm.words import SPACED, anchors, signed, window_hashes, word_chunks
+from marketlake.llm.words import SPACED, Chunk, anchors, mix, signed, window_hashes, word_chunks
+
+GRAM = 4
+HELD_WORDS = 1 << 22
+
 
-GRAM = 6
+def _paths(chunk: Chunk, window: int) -> tuple[np.ndarray, ...] | None:
+    """Anchor, path hash, row, first word and window count of each path, and all window hashes."""
+    windows, selected, grams = anchors(chunk, window, min(GRAM, window))
+    if not len(windows):
+        return None
+    begins = np.flatnonzero(np.diff(selected, prepend=-1))
+    sizes = np.diff(begins, append=len(windows))
+    first = windows[begins]
+    text = chunk.text_of(first)
+    whole = window_hashes(chunk.hashes, first, sizes + (window - 1))
+    short = window_hashes(chunk.hashes, windows, window).astype(np.uint32).view(np.int32)
+    return grams[selected[begins]], whole, text + chunk.rows.start, first - chunk.first[text], sizes, short
+
+
+def _path_batch(ids: pa.Array, held: list[tuple[np.ndarray, ...]], window: int) -> pa.RecordBatch:
+    """Rows for the paths of some texts; a path that these texts repeat is settled here.
+
+    A settled copy has no windows and an anchor of its own.
+    """
+    anchor, whole, row, start, sizes, windows = map(np.concatenate, zip(*held, strict=True))
+    rank = pc.rank(ids, "ascending", tiebreaker="dense").to_numpy()[row]
+    order = np.lexsort((start, rank, whole))
+    same = np.diff(whole[order].view(np.int64), prepend=~whole[order[:1]].view(np.int64)) == 0
+    lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    again = np.zeros(len(order), dtype=bool)
+    again[order] = same & ((rank[order] != rank[order][lead]) | (start[order] != start[order][lead]))
+    anchor = np.where(again, mix(whole + mix(row.astype(np.uint64) << np.uint64(32) | start.astype(np.uint64))), anchor)
+    offsets = np.append(0, np.cumsum(np.where(again, 0, sizes))).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [
+            signed(anchor),
+            signed(whole),
+            ids.take(pa.array(row)),
+            pa.array(start.astype(np.int32)),
+            pa.array((sizes + (window - 1)).astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows[~np.repeat(again, sizes)])),
+        ],
+        names=["anchor", "path", "doc_id", "start", "n_words", "windows"],
+    )
 
 
 def _path_rows(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
+            held, words = [], 0
             for chunk in word_chunks(batch.column(1), SPACED):
-                windows, selected, grams = anchors(chunk, window, min(GRAM, window))
-                if not len(windows):
-                    continue
-                begins = np.flatnonzero(np.diff(selected, prepend=-1))
-                sizes = np.diff(begins, append=len(windows))
-                first = windows[begins]
-                text = chunk.text_of(first)
-                short = window_hashes(chunk.hashes, windows, window).astype(np.uint32).view(np.int32)
-                offsets = np.append(begins, len(windows)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        signed(grams[selected[begins]]),
-                        signed(window_hashes(chunk.hashes, first, sizes + (window - 1))),
-                        ids.take(pa.array(text + chunk.rows.start)),
-                        pa.array((first - chunk.first[text]).astype(np.int32)),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(short)),
-                    ],
-                    names=["anchor", "path", "doc_id", "start", "windows"],
-                )
+                if (found := _paths(chunk, window)) is not None:
+                    held.append(found)
+                    words += len(chunk.hashes)
+                if held and words >= HELD_WORDS:
+                    yield _path_batch(batch.column(0), held, window)
+                    held, words = [], 0
+            if held:
+                yield _path_batch(batch.column(0), held, window)
 
     return rows
 
@@ -70,26 +106,24 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    paths = texts.mapInArrow(_path_rows(window), f"anchor long, path long, doc_id {kind}, start int, windows array<int>")
+    paths = texts.mapInArrow(
+        _path_rows(window), f"anchor long, path long, doc_id {kind}, start int, n_words int, windows array<int>"
+    ).repartition("anchor")
+    through = Window.partitionBy("anchor")
+    settled = F.size("windows") == 0
     repeated = (
-        paths.groupBy("anchor")
-        .agg(F.count("*").alias("n"), (F.min("path") == F.max("path")).alias("compact"))
-        .where("n > 1")
-        .select("anchor", "compact")
-    )
-    spans = (
-        paths.join(repeated, "anchor")
-        .select(
-            "anchor", "doc_id", "start",
-            F.when(F.col("compact"), F.size("windows") + (window - 1)).otherwise(window).alias("n_words"),
-            F.posexplode(F.when(F.col("compact"), F.array("path")).otherwise(F.col("windows").cast("array<long>"))).alias("step", "span"),
-        )
-        .select("anchor", "span", F.struct("doc_id", (F.col("start") + F.col("step")).alias("start")).alias("place"), "n_words")
+        paths.withColumn("compact", F.min("path").over(through) == F.max("path").over(through))
+        .withColumn("n", F.count("*").over(through))
+        .where((F.col("n") > 1) | settled)
     )
-    earliest = spans.groupBy("anchor", "span").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    spans = repeated.select(
+        "anchor", settled.alias("settled"), "doc_id", "start",
+        F.when(F.col("compact"), F.col("n_words")).otherwise(window).alias("n_words"),
+        F.posexplode(F.when(F.col("compact"), F.array("path")).otherwise(F.col("windows").cast("array<long>"))).alias("step", "span"),
+    ).select("anchor", "span", "settled", F.struct("doc_id", (F.col("start") + F.col("step")).alias("start")).alias("place"), "n_words")
     return (
-        spans.join(earliest, ["anchor", "span"])
-        .where("place != earliest")
+        spans.withColumn("earliest", F.min("place").over(Window.partitionBy("anchor", "span")))
+        .where("settled OR place != earliest")
         .groupBy("place.doc_id")
         .agg(F.collect_list(F.struct("place.start", "n_words")).alias("places"))
     )
