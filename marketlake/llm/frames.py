@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of a frame that several later steps read.
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name that all executors see, for this call alone.
 
-    The rows go to the shared folder that ``spark.checkpoint.dir`` names; only
-    a session without one gets a temporary folder.
+    It lies in the folder that ``spark.checkpoint.dir`` names; only a session
+    without one gets a temporary folder.
     """
-    context = frame.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="corpus-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
+    return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of a frame that several later steps read, in shared storage."""
+    shared_folder(frame.sparkSession, "")
     return frame.checkpoint()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, language, mixing, repeated_spans
+from marketlake.llm import contamination, language, mixing, repeated_spans, similar_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language_model(docs.where(fold != 0))
     found = language.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share nearly all their four-word shingles, as groups."""
+    return similar_documents.similar_groups(_table(spark, folder, "documents"), n=4, percent=85)
