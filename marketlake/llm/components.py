@@ -5,30 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.frames import checkpointed
+from marketlake.llm.frames import stored
 
 
 def components(links: DataFrame) -> DataFrame:
     """Give each node of the links ``a``, ``b`` its component: ``node``, ``component``.
 
-    A component is named by its least node. Each round takes the least label
-    among the neighbours and then the label of that label, so that the number
-    of rounds grows with the logarithm of the longest chain. Nodes without
-    links and null ends are not part of the result.
+    A component is named by one of its nodes. Each round moves every node to
+    its least neighbour, if that is less than itself, and the links with it,
+    until none is left. Nodes are best named by hashes: then a round leaves a
+    fraction of the nodes, whatever the shape of the graph. Nodes without links
+    and null ends are not part of the result.
     """
     links = links.where("a != b")
-    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = checkpointed(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component")))
-    while True:
-        near = (
-            both.join(labels.select(F.col("node").alias("b"), "component"), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("component").alias("near"))
-        )
-        lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        jump = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        labels = checkpointed(
-            lower.join(jump, "component", "left").select("node", "old", F.least("component", "next").alias("component"))
-        )
-        if labels.where("old != component").isEmpty():
-            return labels.select("node", "component")
+    links = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    moves = []
+    while not moves or not links.isEmpty():
+        moves.append(stored(links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to"))))
+        a, b = (moves[-1].select(F.col("node").alias(end), F.col("to").alias(f"to_{end}")) for end in "ab")
+        links = stored(links.join(a, "a").join(b, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).where("a != b").distinct())
+    found = moves.pop().withColumnRenamed("to", "component")
+    for move in reversed(moves):
+        found = move.join(found.withColumnRenamed("node", "to"), "to", "left").select("node", F.coalesce("component", "to").alias("component"))
+    return stored(found)

@@ -22,10 +22,15 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of a frame that several later steps read, in shared storage."""
-    shared_folder(frame.sparkSession, "")
-    return frame.checkpoint()
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a frame that several later steps read to shared storage.
+
+    This cuts its lineage, and its size is known when later joins are planned.
+    """
+    spark = frame.sparkSession
+    path = shared_folder(spark, "rows")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def column(frame: DataFrame, name: str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marketlake.llm.components import components
-from marketlake.llm.frames import checkpointed
+from marketlake.llm.frames import stored
 from marketlake.llm.shingle_sets import SizeBands, shingle_sets
 from marketlake.llm.words import SPACED, mix, signed, word_chunks
 
@@ -128,7 +128,7 @@ def _similar_nodes(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> D
     near = components(signatures.select(F.col("node").alias("a"), least.alias("b")).where("a != b"))
 
     members = nodes.join(near, "node").groupBy("component", "node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    members = checkpointed(members)
+    members = stored(members)
     ids = members.select("doc_id", "node")
     if members.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
@@ -160,7 +160,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    nodes = checkpointed(texts.mapInArrow(_node_rows(n), f"doc_id {kind}, n_shingles long, node long"))
+    nodes = stored(texts.mapInArrow(_node_rows(n), f"doc_id {kind}, n_shingles long, node long"))
     known = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     groups = components(_similar_nodes(known, nodes.where("doc_id IS NOT NULL AND n_shingles > 0"), n, percent))
     named = nodes.where("n_shingles > 0").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
