@@ -2,10 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, language, mixing, repeated_spans, similar_documents
+from marketlake.llm import (
+    contamination,
+    language,
+    licenses,
+    main_text,
+    mixing,
+    repeated_spans,
+    search,
+    similar_documents,
+    token_counts,
+    url_reputation,
+)
+
+#: Addresses that are allowed or blocked by hand.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +71,40 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share nearly all their four-word shingles, as groups."""
     return similar_documents.similar_groups(_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of word pieces of each document.
+
+    The vocabulary is a file in the folder that TOKENIZER_DIR names.
+    """
+    pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), pieces).drop("text")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rule or by the reputation of its host.
+
+    The outcome of a page is the toxicity label of the document of its number.
+    """
+    outcomes = _table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (F.col("toxic") == 1).alias("bad"))
+    judged = url_reputation.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), outcomes, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_text.extract_main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.find_licenses(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each twentieth one by its keywords."""
+    docs = _table(spark, folder, "documents")
+    queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.keyword_search(docs, queries)
