@@ -152,9 +152,8 @@ def _search(queries: tuple, mean_words: float, k: int):
 def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: int = 8) -> DataFrame:
     """The ``k`` best documents for each query: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
-    ``queries`` has ``query_id`` and ``text``. A query asks for the
-    ``keywords`` terms of its whole text with the greatest count times rarity,
-    each once. Terms are lower-cased runs of letters, digits and characters
+    ``queries`` has ``query_id`` and ``text``. A query asks for the ``keywords``
+    rarest terms of its whole text, of equally rare ones those it has most. Terms are lower-cased runs of letters, digits and characters
     outside ASCII. Every document that has any of them can be found, the query's
     own text too. Documents of equal score (to nine decimals) rank by id.
 
@@ -171,7 +170,7 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: i
         return docs.sparkSession.createDataFrame([], f"query_id {kinds['query_id']}, rank int, doc_id {kinds['doc_id']}, score double")
     rarity = F.log(1 + (total.docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
     own = queries.select("query_id", "text").where("query_id IS NOT NULL").mapInArrow(_term_rows, f"query_id {kinds['query_id']}, term long, count long")
-    best = Window.partitionBy("query_id").orderBy(F.desc(F.col("count") * F.col("weight")), "term")
+    best = Window.partitionBy("query_id").orderBy(F.desc("weight"), F.desc("count"), "term")
     asked = stored(
         own.join(counted.select("term", rarity.alias("weight")), "term")
         .withColumn("place", F.row_number().over(best)).where(F.col("place") <= keywords)
