@@ -13,6 +13,7 @@ anew and cut again, and those signatures are added.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,12 +59,23 @@ class SizeBands:
         return int(np.searchsorted(self.lows, size, side="right")) - 1
 
     def _ranges(self, band: int) -> tuple[int, int]:
-        """Number of ranges of a band and how many of them are spare."""
+        """Number of ranges of a band and how many of them are spare.
+
+        The spare ones outnumber the empty ranges of nearly all sets.
+        """
         top = self.lows[band + 1] - 1
         over = top * 100 // self.percent
         differences = (100 - self.percent) * (top + over) // (100 + self.percent)
-        spare = 2 + differences // 20
-        return (differences + 1 + spare, spare) if differences else (0, 0)
+        if not differences:
+            return 0, 0
+        spare = 0
+        for _ in range(50):
+            ranges = differences + 1 + spare
+            empty = ranges * math.exp(-self.lows[band] / ranges)
+            if spare >= (needed := math.ceil(empty + 3 * math.sqrt(empty) + 1)):
+                break
+            spare = needed
+        return ranges, spare
 
     def signatures(self, elements: np.ndarray) -> np.ndarray:
         """Signatures of a set, at least one of which each similar set has too.

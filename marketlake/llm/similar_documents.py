@@ -28,9 +28,9 @@ from marketlake.llm.frames import stored
 from marketlake.llm.shingle_sets import SizeBands, shingle_sets
 from marketlake.llm.words import SPACED, mix, signed, word_chunks
 
-BLOCK_ELEMENTS = 1 << 20
-BLOCK_NODES = 2000
-BROADCAST_IDS = 1_000_000
+BLOCK_ELEMENTS = 1 << 22
+BLOCK_NODES = 8000
+BROADCAST_MEMBERS = 200_000
 
 
 def _node(elements: np.ndarray) -> int:
@@ -82,8 +82,9 @@ def _signature_rows(n: int, percent: int):
 def _element_rows(n: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for chunk in word_chunks(batch.column(1), SPACED, lower=True) for s in shingle_sets(chunk, n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "elements"])
+            sets = [s.tobytes() for chunk in word_chunks(batch.column(0), SPACED, lower=True) for s in shingle_sets(chunk, n)]
+            names = [*batch.schema.names[1:], "elements"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())], names=names)
 
     return rows
 
@@ -127,22 +128,22 @@ def _similar_nodes(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> D
     least = F.coalesce("least", F.min("node").over(Window.partitionBy("signature")))
     near = components(signatures.select(F.col("node").alias("a"), least.alias("b")).where("a != b"))
 
-    members = nodes.join(near, "node").groupBy("component", "node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    members = stored(members)
-    ids = members.select("doc_id", "node")
-    if members.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    elements = docs.join(ids, "doc_id").select("node", "text").mapInArrow(_element_rows(n), "node long, elements binary").dropDuplicates(["node"])
+    members = stored(nodes.join(near, "node").groupBy("component", "node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
     blocks = members.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("size") / BLOCK_ELEMENTS, F.count("*") / BLOCK_NODES)).cast("int").alias("blocks")
     )
-    cells = (
-        members.join(blocks, "component")
-        .withColumn("home", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("component", "node", "home", F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high"))
+    placed = members.join(blocks, "component").select(
+        "doc_id", "component", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("home")
     )
-    return cells.join(elements, "node").groupBy("component", "low", "high").applyInArrow(_compare(percent), "a long, b long")
+    if members.count() <= BROADCAST_MEMBERS:
+        placed = F.broadcast(placed)
+    elements = docs.join(placed, "doc_id").select("text", "component", "node", "blocks", "home").mapInArrow(
+        _element_rows(n), "component long, node long, blocks int, home int, elements binary"
+    )
+    cells = elements.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        "component", "node", "home", "elements", F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high")
+    )
+    return cells.groupBy("component", "low", "high").applyInArrow(_compare(percent), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
