@@ -16,6 +16,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.llm.frames import without
 
@@ -46,7 +47,7 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, exponent: fl
     )
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _cumulative(rates: pd.Series) -> pd.Series:
     """Chances of at most 0, 1, 2, ... copies, as far as they differ from 1."""
 

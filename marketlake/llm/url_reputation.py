@@ -23,7 +23,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def _rule_of(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
     """The longest rule that fits, as a struct of rule and verdict."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in sorted(rules, key=lambda r: (len(r[1]), r[1])):
         at, slash, rest = rule.partition("/")
         fits = ((host == at) | host.endswith("." + at)) & path.startswith(slash + rest)
