@@ -167,6 +167,8 @@ def generate_incremental_orders(spark: SparkSession, root: str, n: int = 500,
     # (for the second append, or after a failure) always sees the same rows.
     orders = store.read_raw(spark, root, "orders", upto=batch_id - 1)
     items = store.read_raw(spark, root, "order_items", upto=batch_id - 1)
+    # Each batch draws other orders and gives other ids; a replay repeats its own.
+    seed = seed * 1_000_003 + batch_id
     clones = clone_orders(sample_orders(orders, n, seed), day, seed)
     store.append_raw_batch(clones.withColumnRenamed("new_order_id", "order_id")
                            .drop("original_order_id")

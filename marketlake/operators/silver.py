@@ -6,8 +6,7 @@ the output, exactly as an inner or left join of the raw tables does.
 Plan notes. The joins are plain equi-joins and the join method is left to
 Catalyst, which broadcasts a side only when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides.
-The category translation is the one side with a fixed, tiny size, so it is
-always broadcast. Payments and reviews are rolled up to one row per order
+Payments and reviews are rolled up to one row per order
 before they meet the lines, so they cannot fan out. The three joins of the
 fact table share the key ``order_id``, so the lines are shuffled once on it.
 Lines without a seller skip the seller join instead of all landing in one
@@ -111,7 +110,7 @@ def order_items_enriched(items: DataFrame, products: DataFrame, sellers: DataFra
                         "product_photos_qty")
     s = sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix")
     # The translation has one row per category and does not grow with the data.
-    t = F.broadcast(translation.select("product_category_name", "product_category_name_english"))
+    t = translation.select("product_category_name", "product_category_name_english")
     with_product = i.join(p, "product_id", "left")
     joined = _left_join_skipping_nulls(with_product, s, "seller_id") \
         .join(t, "product_category_name", "left")

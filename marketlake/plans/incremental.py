@@ -28,6 +28,7 @@ so a refresh interrupted at any point can simply be run again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -166,9 +167,13 @@ def replace_partitions(spark: SparkSession, root: str, table: str, recomputed: D
     part = kept.select(*COLUMNS[table], layout.column).unionByName(
         recomputed.select(*COLUMNS[table], layout.column))
     staged_path = store.staging_path(root, table)
-    (part.withColumn("_upto", F.lit(int(upto)).cast("bigint"))
+    token = uuid.uuid4().hex
+    (part.withColumn("_upto", F.lit(int(upto)).cast("bigint")).withColumn("_token", F.lit(token))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .parquet(staged_path))
+    # Written last: only staged rows that agree with it are complete.
+    (spark.read.parquet(staged_path).agg(F.count("*").alias("n")).withColumn("token", F.lit(token))
+          .write.mode("overwrite").parquet(store.staging_mark_path(root, table)))
     apply_staged(spark, root, table)
 
 
@@ -178,17 +183,23 @@ def apply_staged(spark: SparkSession, root: str, table: str) -> int | None:
     staged = store.try_read(spark, store.staging_path(root, table))
     if staged is None:
         return None
-    store.overwrite_partitions(staged.drop("_upto"), root, table, layout.column)
+    store.overwrite_partitions(staged.drop("_upto", "_token"), root, table, layout.column)
     return None
 
 
 def staged_batch(spark: SparkSession, root: str, table: str) -> int | None:
-    """The batch a complete staged replacement reflects, if one is left from a stopped run."""
+    """The batch a complete staged replacement reflects, if one is left from a stopped run.
+
+    Rows that a run had only begun to stage do not count.
+    """
     staged = store.try_read(spark, store.staging_path(root, table))
-    if staged is None:
+    mark = store.try_read(spark, store.staging_mark_path(root, table))
+    if staged is None or mark is None or "_token" not in staged.columns:
         return None
-    value = staged.agg(F.max("_upto")).first()[0]
-    return None if value is None else int(value)
+    done = mark.first()
+    found = staged.where(F.col("_token") == done["token"]).agg(
+        F.count("*").alias("n"), F.max("_upto").alias("upto")).first()
+    return found["upto"] if done["n"] == found["n"] else None
 
 
 # ----------------------------------------------------------- table refreshes

@@ -136,7 +136,7 @@ def refresh_pipeline(spark: SparkSession, root: str, targets: tuple[str, ...] =
                             None, run_id, upto, rows)
         except Exception as exc:  # every failure is logged, then the run goes on
             failed.add(table)
-            message = f"{type(exc).__name__}: {exc}"[:2000]
+            message = f"{type(exc).__name__}: {exc}"
             rlog.append_log(spark, root, table, action, "FAILED", trigger, start, rlog.now(),
                             message, run_id, None, None)
 

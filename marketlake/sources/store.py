@@ -45,6 +45,10 @@ def staging_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/_staging/{table}"
 
 
+def staging_mark_path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/_staging/{table}_complete"
+
+
 def stored_raw_schema(table: str) -> T.StructType:
     """Declared columns plus the source file, the text of a rejected row and the batch id."""
     fields = list(RAW_SCHEMAS[table].fields)
@@ -64,8 +68,10 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None)
         # Resolving the file list is lazy for some sources; touch the schema.
         df.schema
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_raw_batch(df: DataFrame, root: str, table: str, batch_id: int,

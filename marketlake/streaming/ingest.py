@@ -14,8 +14,8 @@ review months after its order) are kept, never dropped.
 
 from __future__ import annotations
 
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,8 +34,9 @@ def start_table_stream(spark: SparkSession, landing_root: str, root: str, table:
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that appends one landing folder's new files to its raw table."""
     folder = f"{landing_root.rstrip('/')}/{LANDING_FOLDERS[table]}"
+    # Files count as new by name alone, however old they are when they arrive.
     reader = (spark.readStream.schema(landing.text_schema(table))
-              .options(**landing.csv_options()))
+              .options(**landing.csv_options()).option("maxFileAge", "36500d"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     text = reader.csv(folder)
@@ -65,10 +66,11 @@ def ingest_available(spark: SparkSession, landing_root: str, root: str,
     batch_id = 0 if latest is None else latest + 1
     queries = []
     for table in tables:
-        folder = f"{landing_root.rstrip('/')}/{LANDING_FOLDERS[table]}"
-        if folder.startswith("/") and not os.path.isdir(folder):
-            continue
-        queries.append(start_table_stream(spark, landing_root, root, table, batch_id))
+        try:
+            queries.append(start_table_stream(spark, landing_root, root, table, batch_id))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:

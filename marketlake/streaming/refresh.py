@@ -16,6 +16,7 @@ processed.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from marketlake.plans import pipeline
 from marketlake.schemas import DERIVED_TABLES
 from marketlake.streaming.ingest import ingest_available
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL_SECONDS = 15 * 60
 FRESHNESS_TARGET_SECONDS = 60 * 60
 
@@ -43,8 +46,8 @@ def stream_refresh(spark: SparkSession, landing_root: str, root: str,
                    max_cycles: int | None = None) -> None:
     """Run refresh cycles every ``interval_seconds`` until ``max_cycles`` (forever if None).
 
-    Raises when one cycle alone takes longer than the freshness target,
-    since the tables could then no longer be kept fresh enough.
+    A cycle too slow for the freshness target is logged as a warning, and the
+    next one starts at once.
     """
     cycles = 0
     while max_cycles is None or cycles < max_cycles:
@@ -53,8 +56,7 @@ def stream_refresh(spark: SparkSession, landing_root: str, root: str,
         took = time.monotonic() - started
         cycles += 1
         if took + interval_seconds > FRESHNESS_TARGET_SECONDS:
-            raise RuntimeError(
-                f"a refresh cycle took {took:.0f} s; with a {interval_seconds} s interval the "
-                f"tables would be staler than {FRESHNESS_TARGET_SECONDS} s")
+            logger.warning("a refresh cycle took %.0f s; with a %d s interval the tables are staler than %d s",
+                           took, interval_seconds, FRESHNESS_TARGET_SECONDS)
         if max_cycles is None or cycles < max_cycles:
             time.sleep(max(0.0, interval_seconds - took))

@@ -106,6 +106,9 @@ def test_generate_appends_one_batch_and_replays_cleanly(spark, scratch):
     assert replay["items_inserted"] == out["items_inserted"]
     assert store.read_raw(spark, scratch, "order_items").count() == before
     assert store.read_raw(spark, scratch, "orders").count() == t["orders"].count() + 100
+    cloning.generate_incremental_orders(spark, scratch, 100, "2024-07-01", seed=9)
+    new = store.read_raw(spark, scratch, "orders", after=0)
+    assert new.count() == new.select("order_id").distinct().count() == 200
 
 
 def test_large_sample_uses_the_cutoff_path(spark, monkeypatch):

@@ -8,7 +8,7 @@ from golden import LATE_ROWS, ROWS, frames
 from marketlake.operators import gold, silver
 from marketlake.plans import incremental
 from marketlake.schemas import DERIVED_TABLES, LANDING_FOLDERS, RAW_SCHEMAS
-from marketlake.streaming.ingest import ingest_counts
+from marketlake.streaming.ingest import ingest_available, ingest_counts
 from marketlake.streaming.refresh import refresh_cycle
 
 
@@ -79,3 +79,16 @@ def test_stream_refresh_runs_cycles_and_logs_each(spark, scratch):
     assert {r["refresh_trigger"] for r in log} == {"SCHEDULED"}
     assert sorted(r["refresh_action"] for r in log if r["name"] == "order_fact") == \
         ["FULL", "NO_DATA"]
+
+
+def test_old_files_are_loaded_once_however_late_they_arrive(spark, scratch):
+    from marketlake.sources import store
+    landing, root = f"{scratch}/landing", f"{scratch}/store"
+    _land(landing, "customers", "new", ROWS["customers"][:1])
+    ingest_available(spark, landing, root)
+    _land(landing, "customers", "old", ROWS["customers"][1:2])
+    os.utime(f"{landing}/{LANDING_FOLDERS['customers']}/old.csv", (1_000_000_000, 1_000_000_000))
+    ingest_available(spark, landing, root)
+    os.utime(f"{landing}/{LANDING_FOLDERS['customers']}/old.csv")
+    ingest_available(spark, landing, root)
+    assert store.read_raw(spark, root, "customers").count() == 2
