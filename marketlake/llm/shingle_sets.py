@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -40,6 +41,8 @@ def shingle_sets(chunk: Chunk, n: int) -> Iterator[np.ndarray]:
 
 
 ATTEMPTS = 8
+#: The cuts of one set: some attempts in each of two neighbouring bands.
+CUTS = 2 * ATTEMPTS
 
 
 class SizeBands:
@@ -58,10 +61,12 @@ class SizeBands:
             self.lows.append(self.lows[-1] * 10_000 // self.percent**2 + 1)
         return int(np.searchsorted(self.lows, size, side="right")) - 1
 
+    @cache
     def _ranges(self, band: int) -> tuple[int, int]:
         """Number of ranges of a band and how many of them are spare.
 
-        The spare ones outnumber the empty ranges of nearly all sets.
+        The spare ones outnumber the empty ranges of nearly all sets. Small sets
+        get so many ranges that most elements have one to themselves.
         """
         top = self.lows[band + 1] - 1
         over = top * 100 // self.percent
@@ -69,43 +74,44 @@ class SizeBands:
         if not differences:
             return 0, 0
         spare = 0
-        for _ in range(50):
+        while True:
             ranges = differences + 1 + spare
             empty = ranges * math.exp(-self.lows[band] / ranges)
-            if spare >= (needed := math.ceil(empty + 3 * math.sqrt(empty) + 1)):
-                break
+            needed = math.ceil(empty + 3 * math.sqrt(empty) + 1)
+            if spare >= needed or ranges > 16 * self.lows[band]:
+                return ranges, spare
             spare = needed
-        return ranges, spare
 
-    def signatures(self, elements: np.ndarray) -> np.ndarray:
+    def signatures(self, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Signatures of a set, at least one of which each similar set has too.
 
+        With each signature comes its slack, ``spare * CUTS + cut``: of the
+        signatures of one cut, any similar set shares more than ``spare``.
         Equal sets have all signatures in common; sets so small that only equal
         ones are similar may have none.
         """
-        if not len(elements):
-            return np.empty(0, dtype=np.uint64)
-        size = len(elements)
-        band = self._band(size)
-        out = [self._signed(elements, band)]
-        if band and size * self.percent <= 100 * (self.lows[band] - 1):
-            out.append(self._signed(elements, band - 1))
-        return np.concatenate(out)
-
-    def _signed(self, elements: np.ndarray, band: int) -> np.ndarray:
+        out = [(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32))]
+        if size := len(elements):
+            band = self._band(size)
+            out += self._signed(elements, band)
+            if band and size * self.percent <= 100 * (self.lows[band] - 1):
+                out += self._signed(elements, band - 1)
+        signatures, slack = zip(*out, strict=True)
+        return np.concatenate(signatures), np.concatenate(slack)
+
+    def _signed(self, elements: np.ndarray, band: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ranges, spare = self._ranges(band)
         numbers = np.arange(ranges, dtype=np.uint64)
-        out = [np.empty(0, dtype=np.uint64)]
         for attempt in range(ATTEMPTS if ranges else 0):
             edges = np.append(np.searchsorted(elements, numbers * np.uint64((1 << 64) // ranges)), len(elements))
             sums = np.append(np.uint64(0), np.cumsum(mix(elements), dtype=np.uint64))
             filled = np.diff(edges) > 0
-            enough = ranges - filled.sum() <= spare
-            if attempt == ATTEMPTS - 1:
-                filled |= not enough
+            left = spare - int(ranges - filled.sum())
+            if attempt == ATTEMPTS - 1 and left < 0:
+                filled[:] = True
             parts = sums[edges[1:]] - sums[edges[:-1]]
-            out.append(mix(parts + mix(numbers + np.uint64((band + 1) << 40 | attempt << 32)))[filled])
-            if enough:
+            signatures = mix(parts + mix(numbers + np.uint64((band + 1) << 40 | attempt << 32)))[filled]
+            yield signatures, np.full(len(signatures), max(0, left) * CUTS + band % 2 * ATTEMPTS + attempt, dtype=np.int32)
+            if left >= 0:
                 break
             elements = np.sort(mix(elements))
-        return np.concatenate(out)

@@ -3,8 +3,11 @@
 Sets meet by the signatures of ``shingle_sets``: similar sets always share one.
 Documents with equal sets count as one node throughout.
 
-1. Every signature links its nodes to the least of them. The components of
-   these links hold all pairs that can be similar.
+1. Similar nodes share more signatures than their slack. So each node leaves
+   out as many of its most frequent signatures, which mostly stem from passages
+   that many texts quote; the rarest one that two similar nodes share stays
+   with both. Every signature left links its nodes to the least of them. The
+   components of these links hold all pairs that can be similar.
 2. Inside a component, nodes are compared by their whole sets. A component is
    cut into blocks of bounded size and each pair of blocks is a task's work of
    its own, so that no task holds an unbounded group. Pairs that are connected
@@ -25,7 +28,7 @@ from pyspark.sql import Window
 
 from marketlake.llm.components import components
 from marketlake.llm.frames import stored
-from marketlake.llm.shingle_sets import SizeBands, shingle_sets
+from marketlake.llm.shingle_sets import CUTS, SizeBands, shingle_sets
 from marketlake.llm.words import SPACED, mix, signed, word_chunks
 
 BLOCK_ELEMENTS = 1 << 22
@@ -52,28 +55,25 @@ def _signature_rows(n: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = SizeBands(percent)
         for batch in batches:
-            found: dict[int, np.ndarray] = {}
+            found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for chunk in word_chunks(batch.column(0), SPACED, lower=True):
                 for elements in shingle_sets(chunk, n):
                     if (node := _node(elements)) not in found:
                         found[node] = bands.signatures(elements)
             if not found:
                 continue
-            signatures = np.concatenate(list(found.values()))
-            nodes = np.repeat(np.array(list(found), dtype=np.int64), [len(s) for s in found.values()])
-            # Nodes that share a signature here are linked here; only the least one travels on.
+            signatures, slack = map(np.concatenate, zip(*found.values(), strict=True))
+            nodes = np.repeat(np.array(list(found), dtype=np.int64), [len(s) for s, _ in found.values()])
+            # The least node of a signature speaks for the others here, which travel by keys of their own.
             order = np.lexsort((nodes, signatures))
-            signatures, nodes = signatures[order], nodes[order]
+            signatures, slack, nodes = signatures[order], slack[order], nodes[order]
             head = np.append(True, signatures[1:] != signatures[:-1])[: len(signatures)]
-            least = nodes[np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))]
-            links = np.unique(np.stack((nodes[~head], least[~head])), axis=1)
+            count = np.zeros(len(head), dtype=np.int32)
+            count[head] = np.diff(np.append(np.flatnonzero(head), len(head)))
+            key = np.where(head, signatures, mix(signatures + mix(nodes.view(np.uint64))))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([signed(signatures[head]), signed(mix(links[0].view(np.uint64)))]),
-                    pa.concat_arrays([pa.array(nodes[head]), pa.array(links[0])]),
-                    pa.concat_arrays([pa.nulls(int(head.sum()), pa.int64()), pa.array(links[1])]),
-                ],
-                names=["signature", "node", "least"],
+                [signed(key), pa.array(signatures.view(np.int64), mask=head), pa.array(nodes), pa.array(slack), pa.array(count)],
+                names=["key", "signature", "node", "slack", "n"],
             )
 
     return rows
@@ -122,11 +122,34 @@ def _compare(percent: int):
     return links
 
 
+def _candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` whose components hold all similar nodes together."""
+    rows = docs.select("text").mapInArrow(_signature_rows(n, percent), "key long, signature long, node long, slack int, n int")
+    same = Window.partitionBy("key")
+    seen = stored(
+        rows.repartition("key")
+        .withColumn("before", F.lag("node").over(same.orderBy("node")))
+        .withColumn("total", F.sum("n").over(same))
+        .withColumn("least", F.min("node").over(same))
+        .where("(signature IS NOT NULL OR total > 1) AND (before IS NULL OR before != node)")
+        .select("key", "signature", "node", "slack", "total", "least")
+    )
+    heads = seen.where("signature IS NULL").withColumn("signature", F.col("key"))
+    known = stored(heads.groupBy("signature").agg(F.max("total").alias("total"), F.min("least").alias("least")))
+    others = seen.where("signature IS NOT NULL").select("signature", "node", "slack").join(known, "signature")
+    frequent = Window.partitionBy("node", "slack").orderBy(F.desc("total"), "signature")
+    return (
+        heads.select(others.columns).union(others)
+        .withColumn("place", F.dense_rank().over(frequent))
+        .where(F.col("place") > F.floor(F.col("slack") / CUTS))
+        .select(F.col("node").alias("a"), F.col("least").alias("b"))
+        .where("a != b")
+    )
+
+
 def _similar_nodes(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all nodes that similarity connects."""
-    signatures = docs.select("text").mapInArrow(_signature_rows(n, percent), "signature long, node long, least long").repartition("signature")
-    least = F.coalesce("least", F.min("node").over(Window.partitionBy("signature")))
-    near = components(signatures.select(F.col("node").alias("a"), least.alias("b")).where("a != b"))
+    near = components(_candidate_links(docs, n, percent))
 
     members = stored(nodes.join(near, "node").groupBy("component", "node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
     blocks = members.groupBy("component").agg(
