@@ -7,7 +7,8 @@ looked at only while the sum of its terms' greatest scores can still reach the
 k best found so far, the best blocks first. As all shards score alike, merging
 their k best gives the k best of the corpus.
 
-Queries go to the tasks in groups of bounded size.
+Queries that ask for the same terms are one search. Searches go to the tasks in
+groups of bounded size.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,6 +130,7 @@ def _search(queries: tuple, mean_words: float, k: int):
             shard = Shard(batch.column(1), wanted, weights, mean_words)
             if not len(shard.terms):
                 continue
+            by_id = pc.rank(batch.column(0), "ascending", null_placement="at_start").to_numpy()
             sizes = asked[shard.terms + 1] - asked[shard.terms]
             query = np.concatenate([query_of[asked[t] : asked[t + 1]] for t in shard.terms])
             local = np.repeat(np.arange(len(shard.terms)), sizes)
@@ -137,13 +140,13 @@ def _search(queries: tuple, mean_words: float, k: int):
             found = []
             for a, b in zip(starts, np.append(starts[1:], len(query)), strict=True):
                 docs, scores = shard.best(local[a:b], k)
-                if len(docs) > k:
-                    keep = scores >= np.partition(scores, -k)[-k] - 1e-9
-                    docs, scores = docs[keep], scores[keep]
+                scores = np.round(scores, 9)
+                keep = np.lexsort((by_id[docs], -scores))[:k]
+                docs, scores = docs[keep], scores[keep]
                 found.append((np.full(len(docs), query[a]), docs, scores))
             query, docs, scores = map(np.concatenate, zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(query)), batch.column(0).take(pa.array(docs)), pa.array(scores)], names=["query_id", "doc_id", "score"]
+                [names.take(pa.array(query)), batch.column(0).take(pa.array(docs)), pa.array(scores)], names=["search", "doc_id", "score"]
             )
 
     return search
@@ -165,7 +168,7 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: i
     counted = stored(rows.groupBy("term").agg(F.sum("n").alias("n"), F.sum("words").alias("words"), F.sum("docs").alias("docs")))
     total = counted.where("term IS NULL").first()
     kinds = {c: f.schema[c].dataType.simpleString() for f, c in ((docs, "doc_id"), (queries, "query_id"))}
-    result = f"query_id {kinds['query_id']}, doc_id {kinds['doc_id']}, score double"
+    result = f"search long, doc_id {kinds['doc_id']}, score double"
     if total is None or not total.words:
         return docs.sparkSession.createDataFrame([], f"query_id {kinds['query_id']}, rank int, doc_id {kinds['doc_id']}, score double")
     rarity = F.log(1 + (total.docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
@@ -174,13 +177,15 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: i
     asked = stored(
         own.join(counted.select("term", rarity.alias("weight")), "term")
         .withColumn("place", F.row_number().over(best)).where(F.col("place") <= keywords)
-        .select("query_id", "term", "weight")
+        .groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("terms"))
+        .withColumn("search", F.xxhash64("terms"))
     )
-    groups = math.ceil(asked.count() / QUERY_TERMS)
+    searches = stored(asked.groupBy("search").agg(F.first("terms").alias("terms")).select("search", F.inline("terms")))
+    groups = math.ceil(searches.count() / QUERY_TERMS)
     found = []
     for group in range(groups):
-        part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(groups)) == group).orderBy("query_id").toArrow()
-        ids = part["query_id"].combine_chunks()
+        part = searches.where(F.pmod("search", F.lit(groups)) == group).orderBy("search").toArrow()
+        ids = part["search"].combine_chunks()
         names = ids.dictionary_encode()
         edges = np.searchsorted(names.indices.to_numpy(), np.arange(len(names.dictionary) + 1))
         terms, at, inverse = np.unique(part["term"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
@@ -188,6 +193,6 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: i
         found.append(texts.mapInArrow(_search(block, total.words / total.docs, k), result))
     if not found:
         return docs.sparkSession.createDataFrame([], f"query_id {kinds['query_id']}, rank int, doc_id {kinds['doc_id']}, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 9)), "doc_id")
+    order = Window.partitionBy("search").orderBy(F.desc("score"), "doc_id")
     merged = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return merged.select("query_id", "rank", "doc_id", "score")
+    return asked.select("query_id", "search").join(merged, "search").select("query_id", "rank", "doc_id", "score")
