@@ -107,14 +107,18 @@ def related_attributes(tables: dict[str, DataFrame], alias: str, columns: list[s
     return out.select(*own, *[F.col(f"_rel_{c}").alias(c) for c in columns])
 
 
-def _resolve(alias: str, label_or_column: str) -> str:
+def _fact(alias: str, label_or_column: str) -> str:
     for (a, c), label in FACTS.items():
         if a == alias and label_or_column in (c, label):
             return c
+    raise KeyError(f"{label_or_column!r} is not a fact of {alias!r}")
+
+
+def _dimension(df: DataFrame, label_or_column: str) -> str:
     for c, label in DIMENSIONS.items():
-        if label_or_column in (c, label):
+        if label_or_column in (c, label) and c in df.columns:
             return c
-    raise KeyError(f"{label_or_column!r} is not a fact or dimension of {alias!r}")
+    raise KeyError(f"{label_or_column!r} is not a dimension of this table")
 
 
 def slice_metrics(tables: dict[str, DataFrame], alias: str,
@@ -125,21 +129,16 @@ def slice_metrics(tables: dict[str, DataFrame], alias: str,
 
     ``measures`` are ``(aggregate, fact)`` pairs with aggregate one of sum,
     mean, min, max or count; each output column is named
-    ``"<aggregate> of <label>"``. A gold table may only be grouped by its
-    own columns. With ``top``, the first measure ranks the groups.
+    ``"<aggregate> of <label>"``. Tables are grouped by those
+    dimensions of the model that they have. With ``top``, the first measure ranks the groups.
     """
     df = _table(tables, alias)
     if where is not None:
         df = df.where(where)
-    group_cols = []
-    for d in by:
-        column = _resolve(alias, d) if alias == "fact" else d
-        if column not in df.columns:
-            raise KeyError(f"{d!r} is not a column of {alias!r}")
-        group_cols.append(F.col(column).alias(DIMENSIONS.get(column, column)))
+    group_cols = [F.col(c).alias(DIMENSIONS[c]) for c in (_dimension(df, d) for d in by)]
     aggs = []
     for agg, fact in measures:
-        column = _resolve(alias, fact)
+        column = _fact(alias, fact)
         label = FACTS[(alias, column)]
         aggs.append(AGGREGATES[agg](F.col(column)).alias(f"{agg} of {label}"))
     out = df.groupBy(*group_cols).agg(*aggs)
@@ -150,8 +149,9 @@ def slice_metrics(tables: dict[str, DataFrame], alias: str,
     return out
 
 
-def _number(text: str, default: float) -> float:
-    m = re.search(r"(\d+(?:\.\d+)?)", text)
+def _number(text: str, phrase: str, default: float) -> float:
+    """The number at ``#`` in a phrase of the text, such as ``top #``."""
+    m = re.search(phrase.replace("#", r"(\d+(?:\.\d+)?)"), text)
     return float(m.group(1)) if m else default
 
 
@@ -163,20 +163,22 @@ def ask(tables: dict[str, DataFrame], question: str) -> DataFrame:
     A question the catalogue does not cover raises ``ValueError``.
     """
     q = question.lower()
+    if re.search(r"\b(lowest|fewest|smallest|bottom|(19|20)\d\d)\b", q):
+        raise ValueError(f"the catalogue has neither lowest values nor single years: {question!r}")
     daily = tables["daily_sales_metrics"]
     product = tables["product_performance_metrics"]
     fact = tables["order_fact"]
     if "categor" in q and "revenue" in q:
-        return reports.top_categories(product, int(_number(q, 10)))
+        return reports.top_categories(product, int(_number(q, "top #", 10)))
     if "seller" in q and "revenue" in q:
-        return questions.top_sellers_by_revenue(product, int(_number(q, 10)))
+        return questions.top_sellers_by_revenue(product, int(_number(q, "top #", 10)))
     if "seller" in q and "satisfaction" in q:
-        return questions.top_sellers_by_satisfaction(product, int(_number(q, 50)))
+        return questions.top_sellers_by_satisfaction(product, int(_number(q, r"#\+? reviews", 50)))
     if "weekend" in q:
         if "month" in q:
             # "over the last n months": counted back from the newest order date.
             latest = daily.agg(F.max("order_date")).first()[0]
-            return questions.weekend_vs_weekday(daily, latest, int(_number(q, 3)))
+            return questions.weekend_vs_weekday(daily, latest, int(_number(q, "# months", 3)))
         return questions.weekend_vs_weekday(daily)
     if "delay" in q and "categor" in q:
         return questions.category_delivery_delays(fact)
@@ -185,8 +187,8 @@ def ask(tables: dict[str, DataFrame], question: str) -> DataFrame:
     if "freight" in q and "state" in q:
         return questions.freight_ratio_by_state(fact)
     if "freight" in q:
-        pct = _number(q, 20.0)
-        return questions.categories_over_freight_ratio(product, pct / 100 if pct >= 1 else pct)
+        pct = _number(q, "# ?(?:%|percent)", 20.0)
+        return questions.categories_over_freight_ratio(product, pct / 100)
     if "payment" in q and "month" in q:
         return questions.monthly_revenue_by_payment(fact)
     if "payment" in q:
@@ -197,7 +199,7 @@ def ask(tables: dict[str, DataFrame], question: str) -> DataFrame:
         return reports.monthly_revenue(daily)
     if "daily" in q or "trend" in q:
         latest = daily.agg(F.max("order_date")).first()[0]
-        return questions.daily_revenue_trend(daily, latest, int(_number(q, 30)))
+        return questions.daily_revenue_trend(daily, latest, int(_number(q, "# days", 30)))
     if "state" in q and "revenue" in q:
-        return reports.revenue_by_state(daily, int(_number(q, 10)))
+        return reports.revenue_by_state(daily, int(_number(q, "top #", 10)))
     raise ValueError(f"no catalogue answer matches {question!r}")

@@ -47,6 +47,15 @@ def test_slice_metrics_matches_a_plain_aggregation(tables):
 def test_slice_metrics_rejects_unknown_labels(tables):
     with pytest.raises(KeyError):
         semantic.slice_metrics(tables, "fact", [("sum", "Daily total orders")], [])
+    with pytest.raises(KeyError):
+        semantic.slice_metrics(tables, "daily_metrics", [("sum", "total_orders")], ["total_revenue"])
+
+
+def test_slice_metrics_takes_labels_on_gold_tables(tables):
+    got = semantic.slice_metrics(tables, "daily_metrics", [("sum", "Daily total orders")], ["Customer state"])
+    want = tables["daily_sales_metrics"].groupBy("customer_state").agg(F.sum("total_orders"))
+    assert got.columns == ["Customer state", "sum of Daily total orders"]
+    assert _same(got, want)
 
 
 def test_related_attributes_keeps_the_fact_grain(tables):
@@ -79,6 +88,12 @@ def test_ask_routes_to_the_catalogue(tables):
         semantic.ask(tables, "How is the weather?")
 
 
+@pytest.mark.parametrize("question", ["Which category has the lowest revenue?", "Revenue by category in 2018"])
+def test_ask_rejects_what_the_catalogue_lacks(tables, question):
+    with pytest.raises(ValueError):
+        semantic.ask(tables, question)
+
+
 def test_related_attributes_job_columns(spark):
     df = jobs.related_attributes(spark, data_dir("sf0.001"))
     assert df.columns == ["order_id", "order_item_id", "product_id", "seller_id", "price",
