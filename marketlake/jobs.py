@@ -14,11 +14,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import cloning, gold, monitoring, questions, reports, semantic, silver
+from marketlake.operators import audits, cloning, gold, monitoring, questions, reports, semantic, silver
 from marketlake.plans import pipeline
+from marketlake.plans.parallel import run_concurrently
 from marketlake.plans import refresh_log as rlog
 from marketlake.schemas import DERIVED_TABLES
 from marketlake.session import apply_job_conf, checkpoint_root, new_run_folder
+from marketlake.sources import store
 from marketlake.sources.tables import read_monitoring_table, read_parquet_tables
 
 # Fixed arguments of the default runs: the end of the data's time span, and
@@ -58,33 +60,51 @@ def _product(spark: SparkSession, folder: str) -> DataFrame:
     return gold.product_performance_metrics(_fact(spark, folder))
 
 
+def _stored(frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write tables side by side and read them back."""
+    tables = run_concurrently([lambda n=n, df=df: store.materialize(df, store.table_path(root, n))
+                               for n, df in frames.items()])
+    return dict(zip(frames, tables))
+
+
 def _derived(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    s = _silver(spark, folder)
-    fact = s["order_fact"]
-    return {**s, "daily_sales_metrics": gold.daily_sales_metrics(fact),
-            "product_performance_metrics": gold.product_performance_metrics(fact)}
+    """All derived tables, each built once from the stored tables before it."""
+    raw, root = _raw(spark, folder), work_root(spark)
+    lazy = silver.build_silver(raw)
+    tables = _stored({t: lazy[t] for t in ("orders_enriched", "order_items_enriched")}, root)
+    fact = silver.order_fact(tables["orders_enriched"], tables["order_items_enriched"],
+                             raw["order_payments"], raw["order_reviews"])
+    tables |= _stored({"order_fact": fact}, root)
+    return tables | _stored({
+        "daily_sales_metrics": gold.daily_sales_metrics(tables["order_fact"]),
+        "product_performance_metrics": gold.product_performance_metrics(tables["order_fact"])}, root)
 
 
 # ------------------------------------------------------------ tables
 
+def _build(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Store a new version of a table and return its rows; frames of earlier versions stay readable."""
+    return store.materialize(df, store.table_path(work_root(spark), table))
+
+
 def build_orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder)["orders_enriched"]
+    return _build(spark, "orders_enriched", _silver(spark, folder)["orders_enriched"])
 
 
 def build_order_items_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder)["order_items_enriched"]
+    return _build(spark, "order_items_enriched", _silver(spark, folder)["order_items_enriched"])
 
 
 def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact(spark, folder)
+    return _build(spark, "order_fact", _fact(spark, folder))
 
 
 def build_daily_sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _daily(spark, folder)
+    return _build(spark, "daily_sales_metrics", _daily(spark, folder))
 
 
 def build_product_performance_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _product(spark, folder)
+    return _build(spark, "product_performance_metrics", _product(spark, folder))
 
 
 def payments_by_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,8 +257,41 @@ def reconcile_gold_revenue(spark: SparkSession, folder: str) -> DataFrame:
                                              d["product_performance_metrics"])
 
 
+# ------------------------------------------------------------ audits
+
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return audits.late_delivery_causes(raw["orders"], raw["order_items"])
+
+
+def reconcile_order_payments(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return audits.reconcile_order_payments(raw["order_items"], raw["order_payments"])
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.customer_cohort_retention(build_order_fact(spark, folder))
+
+
+def trace_lines_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.trace_lines_to_fact(_raw(spark, folder))
+
+
 # ------------------------------------------------------------ semantic model
 
+def semantic_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table's facts and dimensions under their business labels."""
+    return semantic.semantic_view({"order_fact": _fact(spark, folder)}, "fact")
+
+
+def slice_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and mean review score by customer state and product category."""
+    return semantic.slice_metrics(
+        {"order_fact": _fact(spark, folder)}, "fact",
+        [("sum", "Item price (BRL)"), ("mean", "Review score (1-5)")],
+        by=["Customer state", "Product category"])
+
+
 def related_attributes(spark: SparkSession, folder: str) -> DataFrame:
     d = _silver(spark, folder)
     return semantic.related_attributes(

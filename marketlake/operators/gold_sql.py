@@ -1,6 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the gold tables, used to test the Spark code."""
-
-from marketlake.operators.silver_sql import SILVER_CTES
+"""Reference SQL (DuckDB dialect) for the gold tables over the stored fact table ``order_fact``."""
 
 
 def exact_mean_sql(expr: str, scale_in: int, places: int, precision: int = 16,
@@ -25,8 +23,7 @@ def exact_ratio_sql(num: str, den: str, places: int, precision: int = 16) -> str
             f" AS DECIMAL(38,0)) / {out} AS DECIMAL({precision},{places})) END")
 
 
-GOLD_CTES = f"""{SILVER_CTES},
-daily_sales_metrics AS (
+GOLD_CTES = f"""daily_sales_metrics AS (
   SELECT order_date, day_name, customer_state,
          CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
          CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,

@@ -85,7 +85,7 @@ FROM t"""
 TABLE_OVERVIEW_SQL = f"""WITH {GOLD_CTES},
 counts AS (
   SELECT 'orders_enriched' AS name, count(*) AS n FROM orders_enriched
-  UNION ALL SELECT 'order_items_enriched', count(*) FROM items_enriched
+  UNION ALL SELECT 'order_items_enriched', count(*) FROM order_items_enriched
   UNION ALL SELECT 'order_fact', count(*) FROM order_fact
   UNION ALL SELECT 'daily_sales_metrics', count(*) FROM daily_sales_metrics
   UNION ALL SELECT 'product_performance_metrics', count(*) FROM product_performance_metrics)
@@ -109,7 +109,7 @@ top3 AS (
         FROM product_performance_metrics GROUP BY category_english)
   QUALIFY rank <= 3)
 SELECT 'orders_enriched rows' AS metric, CAST(count(*) AS VARCHAR) AS value FROM orders_enriched
-UNION ALL SELECT 'order_items_enriched rows', CAST(count(*) AS VARCHAR) FROM items_enriched
+UNION ALL SELECT 'order_items_enriched rows', CAST(count(*) AS VARCHAR) FROM order_items_enriched
 UNION ALL SELECT 'order_fact rows', CAST(count(*) AS VARCHAR) FROM order_fact
 UNION ALL SELECT 'daily_sales_metrics rows', CAST(count(*) AS VARCHAR) FROM daily_sales_metrics
 UNION ALL SELECT 'product_performance_metrics rows', CAST(count(*) AS VARCHAR)

@@ -9,8 +9,7 @@ Catalyst, which broadcasts a side only when its measured size is under
 Payments and reviews are rolled up to one row per order
 before they meet the lines, so they cannot fan out. The three joins of the
 fact table share the key ``order_id``, so the lines are shuffled once on it.
-Lines without a seller skip the seller join instead of all landing in one
-task; adaptive execution splits what remains skewed (one seller may hold a
+Lines without a seller are spread over all tasks of the seller join; adaptive execution splits what remains skewed (one seller may hold a
 large share of all lines).
 """
 
@@ -82,17 +81,17 @@ def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _left_join_skipping_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``key``, with NULL-key rows kept out of the shuffle.
+def _left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, by: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on a text ``key``, with NULL keys spread over all tasks.
 
-    A NULL key never matches, yet a shuffled join would send every such row
-    to one task; those rows bypass the join and get NULL right-hand columns.
+    A NULL key never matches, yet a join on the key alone would send every such
+    row to one task. A second join column has the length of the key, which equal
+    keys share, and a hash of ``by`` where the key is NULL.
     """
-    extra = [f for f in right.schema.fields if f.name != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return matched.unionByName(unmatched)
+    spread = F.coalesce(F.length(key), F.hash(by))
+    return (left.withColumn("_spread", spread)
+            .join(right.withColumn("_spread", F.length(key)), [key, "_spread"], "left")
+            .drop("_spread"))
 
 
 def order_items_enriched(items: DataFrame, products: DataFrame, sellers: DataFrame,
@@ -109,10 +108,9 @@ def order_items_enriched(items: DataFrame, products: DataFrame, sellers: DataFra
     p = products.select("product_id", "product_category_name", "product_weight_g",
                         "product_photos_qty")
     s = sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix")
-    # The translation has one row per category and does not grow with the data.
     t = translation.select("product_category_name", "product_category_name_english")
     with_product = i.join(p, "product_id", "left")
-    joined = _left_join_skipping_nulls(with_product, s, "seller_id") \
+    joined = _left_join_spreading_nulls(with_product, s, "seller_id", by="order_id") \
         .join(t, "product_category_name", "left")
     price = F.col("price")
     freight = F.col("freight_value")
