@@ -19,6 +19,8 @@ Quoted fields may span lines, so a file is parsed by one task
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +62,11 @@ def csv_options() -> dict[str, str]:
     }
 
 
-def read_csv_folder(spark: SparkSession, path: str, table: str,
+def read_csv_folder(spark: SparkSession, path: str | list[str], table: str,
                     with_source: bool = False) -> DataFrame:
     """Every data line of the CSV files in ``path`` as text columns bound by position.
 
-    Header lines are skipped; an empty unquoted field is NULL and every other
+    ``path`` is a folder or a list of files. Header lines are skipped; an empty unquoted field is NULL and every other
     value is kept byte for byte. With ``with_source``, the corrupt-record text
     (set on lines with a wrong field count) and the file name come along.
     """
@@ -166,6 +168,15 @@ def _loaded_files(spark: SparkSession, root: str, table: str) -> DataFrame:
     return out.distinct()
 
 
+def _new_files(spark: SparkSession, folder: str, loaded: DataFrame) -> list[str]:
+    """Paths of the files in ``folder`` that are not ``loaded`` yet; no file is opened."""
+    listed = spark.read.format("binaryFile").load(folder).select(
+        "path", F.col("_metadata.file_path").alias(store.SOURCE_FILE))
+    fresh = listed.join(loaded, store.SOURCE_FILE, "left_anti").select("path").collect()
+    # The reader takes paths as patterns, so special characters in names are escaped.
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row["path"]) for row in fresh]
+
+
 def _record_files(spark: SparkSession, root: str, table: str, batch_id: int) -> None:
     """Add the files stored in ``batch_id`` to the file log (replacing that batch's entry)."""
     files = (store.read_raw(spark, root, table, after=batch_id - 1, upto=batch_id,
@@ -200,13 +211,15 @@ def load_raw_landing(spark: SparkSession, landing: str, root: str,
     def load_one(table: str) -> None:
         folder = f"{landing.rstrip('/')}/{LANDING_FOLDERS[table]}"
         try:
-            text = read_csv_folder(spark, folder, table, with_source=True)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc):
+            files = _new_files(spark, folder, _loaded_files(spark, root, table))
+        except AnalysisException as missing:
+            if missing.getCondition() == "PATH_NOT_FOUND":
                 return
             raise
-        fresh = text.join(_loaded_files(spark, root, table), store.SOURCE_FILE, "left_anti")
-        store.append_raw_batch(parse_landing(fresh, table), root, table, batch_id)
+        if not files:
+            return
+        text = read_csv_folder(spark, files, table, with_source=True)
+        store.append_raw_batch(parse_landing(text, table), root, table, batch_id)
         _record_files(spark, root, table, batch_id)
 
     # The tables are independent, so their loads run as concurrent Spark jobs.

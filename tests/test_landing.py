@@ -103,6 +103,27 @@ def test_load_skips_loaded_files(spark, scratch):
     assert stored.where(F.col("customer_zip_code_prefix") == "01310").count() == 1
 
 
+def test_a_load_parses_new_files_only(spark, scratch, monkeypatch):
+    folder, root = f"{scratch}/landing/customers", f"{scratch}/store"
+    _write(f"{folder}/a [1] 50% {{x}}.csv", CUSTOMER_HEADER + "c1,u1,01310,x,SP\n")
+    _write(f"{folder}/a 1 50% x.csv", CUSTOMER_HEADER + "c2,u2,01310,x,SP\n")
+    parsed = []
+    read = landing.read_csv_folder
+
+    def record(spark, path, *args, **kwargs):
+        parsed.append(len(path))
+        return read(spark, path, *args, **kwargs)
+
+    monkeypatch.setattr(landing, "read_csv_folder", record)
+    for new in (True, False, True):
+        if new and parsed:
+            _write(f"{folder}/b.csv", CUSTOMER_HEADER + "c3,u3,01310,x,SP\n")
+        landing.load_raw_landing(spark, f"{scratch}/landing", root, tables=("customers",))
+    assert parsed == [2, 1]
+    stored = store.read_raw(spark, root, "customers").collect()
+    assert sorted(r["customer_id"] for r in stored) == ["c1", "c2", "c3"]
+
+
 def test_csv_round_trip_of_reviews(spark, scratch):
     reviews = read_parquet_tables(spark, data_dir("odd"), ("order_reviews",))["order_reviews"]
     path = f"{scratch}/reviews"
