@@ -114,3 +114,16 @@ def test_building_again_keeps_the_earlier_rows_readable(spark):
     first = jobs.build_order_fact(spark, folder)
     second = jobs.build_order_fact(spark, folder)
     assert first.count() == second.count() == first.intersectAll(second).count()
+
+
+def test_lines_are_read_once(spark, capsys):
+    raw = read_parquet_tables(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        enriched_lines(raw).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 4
+    assert "hashpartitioning(seller_id" in plan and "_spread" in plan
