@@ -1,11 +1,12 @@
 """Find the documents that match keyword queries best, exactly.
 
-Documents are scored by BM25 with statistics of the whole corpus. Each task
-builds an inverted index over the documents it reads: its shard. Documents of a
-shard stand in blocks, and each term has a greatest score per block. A block is
-looked at only while the sum of its terms' greatest scores can still reach the
-k best found so far, the best blocks first. As all shards score alike, merging
-their k best gives the k best of the corpus.
+Documents are scored by BM25 with statistics of the whole corpus. Queries are
+whole texts, so nearly every document shares some word with each of them. Tasks
+therefore score many documents for many searches at once in single precision:
+frequent terms by a matrix product, the others by an inverted index. Documents
+that can be among the k best, rounding errors allowed for, are then scored in
+double precision. As all tasks score alike, merging their k best gives the k
+best of the corpus.
 
 Queries that ask for the same terms are one search. Searches go to the tasks in
 groups of bounded size.
@@ -27,8 +28,9 @@ from marketlake.llm.frames import stored
 from marketlake.llm.words import ALPHANUMERIC, signed, word_chunks
 
 K1, B = 1.2, 0.75
-BLOCK = 64
-QUERY_TERMS = 1 << 18
+#: Terms that are scored by a matrix product; documents and searches that are scored at once.
+FREQUENT, DOCUMENTS, SEARCHES = 2048, 4096, 1024
+QUERY_TERMS = 1 << 21
 STATISTICS = "term long, n long, words long, docs long"
 
 
@@ -66,10 +68,10 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
-    """An inverted index over some documents, for the terms that queries ask for."""
+    """The scored terms of some documents, of those terms that searches ask for."""
 
-    def __init__(self, column: pa.Array, wanted: np.ndarray, weights: np.ndarray, mean_words: float):
-        found = []
+    def __init__(self, column: pa.Array, wanted: np.ndarray, weights: np.ndarray, place: np.ndarray, mean_words: float):
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for chunk in word_chunks(column, ALPHANUMERIC, lower=True):
             text = np.repeat(np.arange(len(chunk.rows)), chunk.counts)
             at = np.minimum(np.searchsorted(wanted, chunk.hashes), len(wanted) - 1)
@@ -77,87 +79,105 @@ class Shard:
             terms, text, counts = _distinct(at[hit], text[hit])
             length = chunk.counts[text]
             scores = weights[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_words))
-            found.append((terms, text + chunk.rows.start, scores))
-        terms, docs, scores = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
-        order = np.lexsort((docs, terms))
-        terms, self.docs, self.scores = terms[order], docs[order], scores[order]
-        self.terms, starts = np.unique(terms, return_index=True)
-        self.edges = np.append(starts, len(terms))
-
-    def best(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents and scores among which are the k best for some of the terms."""
-        spans = [slice(self.edges[t], self.edges[t + 1]) for t in terms]
-        docs = np.concatenate([self.docs[s] for s in spans])
-        scores = np.concatenate([self.scores[s] for s in spans])
-        if len(docs) <= 4 * BLOCK:
-            return _summed(docs, scores)
-        first = int(docs.min()) // BLOCK
-        most = np.zeros(int(docs.max()) // BLOCK - first + 1)
-        for s in spans:
-            own = np.zeros_like(most)
-            np.maximum.at(own, self.docs[s] // BLOCK - first, self.scores[s])
-            most += own
-        ranked = np.argsort(-most, kind="stable")
-        block = docs // BLOCK - first
-        least, taken, out = -math.inf, 0, (docs[:0], scores[:0])
-        while taken < len(ranked) and most[ranked[taken]] >= least - 1e-9:
-            step = max(1, taken)
-            chosen = np.zeros(len(most), dtype=bool)
-            chosen[ranked[taken : taken + step]] = True
-            inside = chosen[block]
-            more = _summed(docs[inside], scores[inside])
-            out = tuple(map(np.concatenate, zip(out, more, strict=True)))
-            taken += step
-            if len(out[1]) >= k:
-                least = float(np.partition(out[1], -k)[-k])
-        return out
-
-
-def _summed(docs: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(docs, return_inverse=True)
-    return found, np.bincount(at, weights=scores, minlength=len(found))
+            order = np.argsort(text, kind="stable")
+            found.append((terms[order], text[order] + chunk.rows.start, scores[order]))
+        self.terms, docs, self.scores = map(np.concatenate, zip(*found, strict=True))
+        self.edges = np.searchsorted(docs, np.arange(len(column) + 1))
+        common = place[self.terms] >= 0
+        self.common = np.zeros((len(column), FREQUENT), dtype=np.float32)
+        self.common[docs[common], place[self.terms[common]]] = self.scores[common]
+        rare = np.flatnonzero(~common)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        self.rare_docs, self.rare_scores = docs[rare], self.scores[rare].astype(np.float32)
+        self.rare_edges = np.searchsorted(self.terms[rare], np.arange(len(wanted) + 1))
+
+    def near_scores(self, search: np.ndarray, terms: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
+        """The scores of all documents for n searches, in single precision."""
+        common = place[terms] >= 0
+        asked = np.zeros((n, FREQUENT), dtype=np.float32)
+        asked[search[common], place[terms[common]]] = 1
+        scores = asked @ self.common.T
+        begins, ends = self.rare_edges[terms[~common]], self.rare_edges[terms[~common] + 1]
+        at = _ranges(begins, ends)
+        np.add.at(scores.reshape(-1), np.repeat(search[~common] * scores.shape[1], ends - begins) + self.rare_docs[at], self.rare_scores[at])
+        return scores
+
+    def exact_scores(self, docs: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """The scores of some documents for the terms that are flagged, added in the order of the terms."""
+        begins, ends = self.edges[docs], self.edges[docs + 1]
+        at = _ranges(begins, ends)
+        return np.bincount(np.repeat(np.arange(len(docs)), ends - begins), weights=self.scores[at] * asked[self.terms[at]], minlength=len(docs))
+
+
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one after the other."""
+    sizes = ends - begins
+    return np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
+
+
+def _candidates(scores: np.ndarray, least: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Searches and documents that may be among the k best, given the k-th best score so far."""
+    floor = least * (1 - slack) - 1e-8
+    many = np.flatnonzero(np.count_nonzero(scores >= floor[:, None], axis=1) > 2 * k)
+    if scores.shape[1] > k and len(many):
+        own = np.partition(scores[many], -k, axis=1)[:, -k]
+        floor[many] = np.maximum(floor[many], own * (1 - slack[many]) - 1e-8)
+    return np.nonzero((scores >= floor[:, None].astype(np.float32)) & (scores > 0))
 
 
 def _search(queries: tuple, mean_words: float, k: int):
     names, edges, terms, wanted, weights = queries
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Which queries ask for a term.
-        order = np.argsort(terms, kind="stable")
-        query_of = np.repeat(np.arange(len(names)), np.diff(edges))[order]
-        asked = np.searchsorted(terms[order], np.arange(len(wanted) + 1))
-        for batch in batches:
-            shard = Shard(batch.column(1), wanted, weights, mean_words)
-            if not len(shard.terms):
-                continue
-            by_id = pc.rank(batch.column(0), "ascending", null_placement="at_start").to_numpy()
-            sizes = asked[shard.terms + 1] - asked[shard.terms]
-            query = np.concatenate([query_of[asked[t] : asked[t + 1]] for t in shard.terms])
-            local = np.repeat(np.arange(len(shard.terms)), sizes)
-            by_query = np.argsort(query, kind="stable")
-            query, local = query[by_query], local[by_query]
-            starts = np.flatnonzero(np.append(True, query[1:] != query[:-1]))
+        place = np.full(len(wanted), -1)
+        frequent = np.argsort(weights, kind="stable")[:FREQUENT]
+        place[frequent] = np.arange(len(frequent))
+        # Both the k-th best score and a document's own may be off by a rounding for each term.
+        slack = (np.diff(edges) + 4) * 2.0**-23
+        least = np.zeros(len(names))
+        asked = np.zeros(len(wanted), dtype=bool)
+        best = None
+        for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, len(b), DOCUMENTS)):
+            shard = Shard(batch.column(1), wanted, weights, place, mean_words)
             found = []
-            for a, b in zip(starts, np.append(starts[1:], len(query)), strict=True):
-                docs, scores = shard.best(local[a:b], k)
-                scores = np.round(scores, 9)
-                keep = np.lexsort((by_id[docs], -scores))[:k]
-                docs, scores = docs[keep], scores[keep]
-                found.append((np.full(len(docs), query[a]), docs, scores))
+            for a in range(0, len(names), SEARCHES):
+                b = min(a + SEARCHES, len(names))
+                own = terms[edges[a] : edges[b]]
+                near = shard.near_scores(np.repeat(np.arange(b - a), np.diff(edges[a : b + 1])), own, place, b - a)
+                query, docs = _candidates(near, least[a:b], slack[a:b], k)
+                heads = np.flatnonzero(np.diff(query, prepend=-1))
+                for i, j in zip(heads, np.append(heads[1:], len(query)), strict=True):
+                    q = a + query[i]
+                    asked[terms[edges[q] : edges[q + 1]]] = True
+                    scores = np.round(shard.exact_scores(docs[i:j], asked), 9)
+                    asked[terms[edges[q] : edges[q + 1]]] = False
+                    keep = scores >= least[q]
+                    found.append((np.full(keep.sum(), q), docs[i:j][keep], scores[keep]))
+            if not found:
+                continue
             query, docs, scores = map(np.concatenate, zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(query)), batch.column(0).take(pa.array(docs)), pa.array(scores)], names=["search", "doc_id", "score"]
-            )
+            ids = batch.column(0).take(pa.array(docs))
+            if best:
+                query, ids, scores = np.append(best[0], query), pa.concat_arrays([best[1], ids]), np.append(best[2], scores)
+            order = np.lexsort((pc.rank(ids, "ascending", null_placement="at_start").to_numpy(), -scores, query))
+            heads = np.searchsorted(query[order], np.arange(len(names)))
+            rank = np.arange(len(order)) - heads[query[order]]
+            order, rank = order[rank < k], rank[rank < k]
+            best = query[order], ids.take(pa.array(order)), scores[order]
+            least[best[0][rank == k - 1]] = best[2][rank == k - 1]
+        if best:
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(best[0])), best[1], pa.array(best[2])], names=["search", "doc_id", "score"])
 
     return search
 
 
-def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: int = 8) -> DataFrame:
+def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: int | None = None) -> DataFrame:
     """The ``k`` best documents for each query: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
-    ``queries`` has ``query_id`` and ``text``. A query asks for the ``keywords``
-    rarest terms of its whole text, of equally rare ones those it has most. Terms are lower-cased runs of letters, digits and characters
-    outside ASCII. Every document that has any of them can be found, the query's
+    ``queries`` has ``query_id`` and ``text``. A query asks for all
+    terms of its whole text, or with ``keywords`` for so many of the rarest, of
+    equally rare ones those it has most. Terms are lower-cased runs of letters,
+    digits and characters outside ASCII. Every document that has any of them can be found, the query's
     own text too. Documents of equal score (to nine decimals) rank by id.
 
     Null and empty texts are never found, and as queries find nothing; so do
@@ -174,14 +194,17 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: i
     rarity = F.log(1 + (total.docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
     own = queries.select("query_id", "text").where("query_id IS NOT NULL").mapInArrow(_term_rows, f"query_id {kinds['query_id']}, term long, count long")
     best = Window.partitionBy("query_id").orderBy(F.desc("weight"), F.desc("count"), "term")
+    own = own.join(counted.select("term", rarity.alias("weight")), "term")
+    if keywords is not None:
+        own = own.withColumn("place", F.row_number().over(best)).where(F.col("place") <= keywords)
     asked = stored(
-        own.join(counted.select("term", rarity.alias("weight")), "term")
-        .withColumn("place", F.row_number().over(best)).where(F.col("place") <= keywords)
-        .groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("terms"))
+        own.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("terms"))
         .withColumn("search", F.xxhash64("terms"))
     )
     searches = stored(asked.groupBy("search").agg(F.first("terms").alias("terms")).select("search", F.inline("terms")))
     groups = math.ceil(searches.count() / QUERY_TERMS)
+    # Each task returns k documents a search, so there are as many tasks as run at once, however many files there are.
+    shards = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     found = []
     for group in range(groups):
         part = searches.where(F.pmod("search", F.lit(groups)) == group).orderBy("search").toArrow()
@@ -190,7 +213,7 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: i
         edges = np.searchsorted(names.indices.to_numpy(), np.arange(len(names.dictionary) + 1))
         terms, at, inverse = np.unique(part["term"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
         block = (names.dictionary, edges, inverse, terms, part["weight"].to_numpy()[at])
-        found.append(texts.mapInArrow(_search(block, total.words / total.docs, k), result))
+        found.append(shards.mapInArrow(_search(block, total.words / total.docs, k), result))
     if not found:
         return docs.sparkSession.createDataFrame([], f"query_id {kinds['query_id']}, rank int, doc_id {kinds['doc_id']}, score double")
     order = Window.partitionBy("search").orderBy(F.desc("score"), "doc_id")

@@ -149,6 +149,14 @@ def test_search(docs, texts):
         assert sorted(got.get(i, [])) == [(k + 1, j, pytest.approx(score[j], abs=2e-6)) for k, j in enumerate(best)]
 
 
+def test_search_asks_for_whole_texts(spark):
+    """Made-up texts: the query's rarest words stand nowhere else, its other words do."""
+    query = " ".join(f"own{i}" for i in range(12)) + " red green blue"
+    rows = [(1, query), (2, "red green blue"), (3, "red green x"), (4, "red y z"), (5, "x y z")]
+    found = search.keyword_search(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, query)], "query_id long, text string"))
+    assert [r.doc_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4]
+
+
 def test_token_counts(spark):
     end = token_counts.WORD_END
     pieces = [tuple(p.encode()) for p in ("a", "b", "c", "ab", "abcab", "bca")] + [(*b"ab", end), (end,), (*b"cab", end)]
