@@ -50,7 +50,7 @@ def _paths(chunk: Chunk, window: int) -> tuple[np.ndarray, ...] | None:
     first = windows[begins]
     text = chunk.text_of(first)
     whole = window_hashes(chunk.hashes, first, sizes + (window - 1))
-    short = window_hashes(chunk.hashes, windows, window).astype(np.uint32).view(np.int32)
+    short = window_hashes(chunk.hashes, windows, window).view(np.int64)
     return grams[selected[begins]], whole, text + chunk.rows.start, first - chunk.first[text], sizes, short
 
 
@@ -107,7 +107,7 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     kind = texts.schema["doc_id"].dataType.simpleString()
     paths = texts.mapInArrow(
-        _path_rows(window), f"anchor long, path long, doc_id {kind}, start int, n_words int, windows array<int>"
+        _path_rows(window), f"anchor long, path long, doc_id {kind}, start int, n_words int, windows array<long>"
     ).repartition("anchor")
     through = Window.partitionBy("anchor")
     settled = F.size("windows") == 0
@@ -119,7 +119,7 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     spans = repeated.select(
         "anchor", settled.alias("settled"), "doc_id", "start",
         F.when(F.col("compact"), F.col("n_words")).otherwise(window).alias("n_words"),
-        F.posexplode(F.when(F.col("compact"), F.array("path")).otherwise(F.col("windows").cast("array<long>"))).alias("step", "span"),
+        F.posexplode(F.when(F.col("compact"), F.array("path")).otherwise(F.col("windows"))).alias("step", "span"),
     ).select("anchor", "span", "settled", F.struct("doc_id", (F.col("start") + F.col("step")).alias("start")).alias("place"), "n_words")
     return (
         spans.withColumn("earliest", F.min("place").over(Window.partitionBy("anchor", "span")))

@@ -59,6 +59,14 @@ def test_repeated_spans(docs, texts):
     assert "Score" in repeated_spans.remove_repeated_spans(docs).columns
 
 
+def test_windows_of_equal_short_hashes_stay(spark):
+    """Made-up texts: their windows differ in the last word only and agree in the low 32 bits of their hashes."""
+    same = " ".join(f"w{i}" for i in range(19))
+    rows = [(1, f"{same} x108452"), (2, f"{same} x120394"), (3, f"{same} x120394")]
+    got = repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 20}
+
+
 def test_contamination(spark, docs, texts):
     items = [(1, " ".join(texts[3].split()[4:24]).upper()), (2, "two, WORDS!"), (10, texts[5]), (3, None), (4, "?")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
