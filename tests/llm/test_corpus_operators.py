@@ -215,6 +215,15 @@ def test_licenses(spark):
     assert [r.licenses for r in got] == [["MIT"], [], [], ["GPL-3.0"]]
 
 
+def test_licenses_amid_other_words(spark):
+    comment = "/*\n * Copyright someone\n *\n * " + "\n * ".join(re.findall(r"(?:\S+\s*){1,9}", dict(licenses.TEMPLATES[3:4])["MIT"])) + "\n *\n * The software comes as it is, " + "and so on " * 30 + "\n */\nint x;"
+    rows = [(1, "This tool sorts files. Released under the MIT License."), (2, comment),
+            (3, "Code: licensed under CC BY-SA 4.0. Words: this work is licensed under the GNU General Public License, version 2. Enjoy."),
+            (4, "It was released under the name of another license.")]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.licenses for r in got] == [["MIT"], ["MIT"], ["CC-BY-SA-4.0", "GPL-2.0"], []]
+
+
 def test_pipeline(spark):
     import corpus_pipeline
 
