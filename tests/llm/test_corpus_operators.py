@@ -208,6 +208,20 @@ def test_main_text(spark):
     assert got == {1: "First page", 2: "Second page", 3: "A & b One two three Four", 4: "", 5: "", 6: "cut < o<"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body class='single no-sidebar'><article>Text</article></body>", "Text"),
+    ("<body class='sidebar'><p>Text</body>", "Text"),
+    ("<div class='content with-sidebar'><p>Text</div>", "Text"),
+    ("<div class='sidebar'><main>Text<div class='ad'>Buy</div></main></div>", "Text"),
+    ("<div class='sidebar'><article>Other</article></div><article>Text</article>", "Text"),
+    ("<article><header class='entry-header header'>Head</header>Text</article>", "Head Text"),
+    ("<article><pre>a <span class='hljs-comment'>b</span> <span class='token comment'>c</span></pre></article>", "a b c"),
+])
+def test_class_names_of_wrappers(page, text):
+    lines = main_text.page_lines(page)
+    assert " ".join(t for t, _, out in lines if not out) == text
+
+
 def test_licenses(spark):
     rows = [(1, "Some prose.\nreleased under the  MIT license\nMore."), (2, "The license was lost."), (3, None),
             (4, "x\n\nThis work is licensed under the GNU General\nPublic License, version 3.\n\ny")]
