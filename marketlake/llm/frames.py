@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +52,13 @@ def without(frame: DataFrame, *names: str) -> DataFrame:
 def with_fields(schema: T.StructType, **fields: str) -> T.StructType:
     """A schema with more fields, given as name and type text."""
     return T.StructType([*schema.fields, *(T.StructField(n, T._parse_datatype_string(t)) for n, t in fields.items())])
+
+
+def map_batches(frame: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` for frames with any column names, such as ones with dots."""
+    names = frame.columns
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return rows(pa.RecordBatch.from_arrays(b.columns, names=names) for b in batches)
+
+    return frame.toDF(*(f"c{i}" for i in range(len(names)))).mapInArrow(named, schema)
