@@ -2,10 +2,10 @@
 
 A job reads the raw tables from ``<folder>/<name>.parquet``, runs one query
 with its default parameters and returns the result as a DataFrame, without
-collecting it. Jobs that store tables (refreshes, cloning) write under a
-fresh folder inside the shared location named by ``spark.checkpoint.dir``
-(or, when that is unset, the session's warehouse folder) and return what they
-read back from storage.
+collecting it. Jobs that store tables write inside the shared location named by
+``spark.checkpoint.dir`` (or, when that is unset, the session's warehouse folder)
+and return what they read back from storage: ``build_*`` jobs replace the current
+version of their table in ``tables_root``, the others start a store of their own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import audits, cloning, gold, monitoring, questions, reports, semantic, silver
-from marketlake.plans import pipeline
+from marketlake.plans import pipeline, versions
 from marketlake.plans.parallel import run_concurrently
 from marketlake.plans import refresh_log as rlog
 from marketlake.schemas import DERIVED_TABLES
@@ -82,29 +82,30 @@ def _derived(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 # ------------------------------------------------------------ tables
 
-def _build(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
-    """Store a new version of a table and return its rows; frames of earlier versions stay readable."""
-    return store.materialize(df, store.table_path(work_root(spark), table))
+def tables_root(spark: SparkSession) -> str:
+    """The store that holds the current version of each table built by these jobs."""
+    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/marketlake-tables"
 
 
 def build_orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, "orders_enriched", _silver(spark, folder)["orders_enriched"])
+    return versions.replace_table(_silver(spark, folder)["orders_enriched"], tables_root(spark), "orders_enriched")
 
 
 def build_order_items_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, "order_items_enriched", _silver(spark, folder)["order_items_enriched"])
+    return versions.replace_table(_silver(spark, folder)["order_items_enriched"], tables_root(spark), "order_items_enriched")
 
 
 def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, "order_fact", _fact(spark, folder))
+    return versions.replace_table(_fact(spark, folder), tables_root(spark), "order_fact")
 
 
 def build_daily_sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, "daily_sales_metrics", _daily(spark, folder))
+    return versions.replace_table(gold.daily_totals(_fact(spark, folder)), tables_root(spark), "daily_sales_metrics")
 
 
 def build_product_performance_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, "product_performance_metrics", _product(spark, folder))
+    return versions.replace_table(gold.product_totals(_fact(spark, folder)), tables_root(spark), "product_performance_metrics")
 
 
 def payments_by_order(spark: SparkSession, folder: str) -> DataFrame:

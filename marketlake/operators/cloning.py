@@ -159,7 +159,7 @@ def generate_incremental_orders(spark: SparkSession, root: str, n: int = 500,
     one row: ``orders_inserted, items_inserted, message``, counted from the
     stored batch.
     """
-    day = as_date(as_of) if as_of is not None else dt.date.today()
+    day = as_date(as_of) if as_of is not None else spark.range(1).select(F.current_date()).first()[0]
     if batch_id is None:
         latest = store.latest_batch(spark, root)
         batch_id = 0 if latest is None else latest + 1

@@ -6,20 +6,23 @@ definitions even where a name suggests otherwise: ``total_line_items`` and
 price, and review and delay means weigh each line, so one review of a
 three-line order counts three times.
 
-Plan notes. Each table is a single ``groupBy``. Sums, counts and extremes are
-partially aggregated before the shuffle, so a hot key (a state or seller with
-a large share of lines) ships one partial row per task, not its lines. The
-distinct counts are planned by Catalyst as an ``Expand`` followed by two
-aggregation stages keyed by the group and the distinct value, which spreads a
-hot group over many tasks as well.
+Each table is built in two steps. The totals of a group are sums, counts and
+extremes; the metrics are worked out from them. Totals of different orders add
+up, so a refresh can take those of changed orders out of a group and put the
+new ones in, without reading the group's other lines.
+
+Plan notes. Totals are partially aggregated before the shuffle, so a hot key (a
+state or seller with a large share of lines) ships one partial row per task, not
+its lines. The daily totals first make one row per group and order: distinct
+orders become plain sums then, and only customers are counted as distinct values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.numeric import exact_mean, exact_ratio, rounded_sum
+from marketlake.functions.numeric import decimal_type, exact_ratio
 
 DAILY_KEYS = ("order_date", "day_name", "customer_state")
 PRODUCT_KEYS = ("product_id", "category_english", "seller_id", "seller_state")
@@ -47,49 +50,129 @@ PRODUCT_INPUT = PRODUCT_KEYS + (
 )
 
 
-def _delivered_delay():
+# Stored next to the metrics: how many values a sum has, and sums that only means show.
+DAILY_SUMS = {
+    "total_orders": "bigint", "total_line_items": "bigint", "total_revenue": "decimal(22,2)",
+    "total_freight": "decimal(22,2)", "total_gmv": "decimal(23,2)", "delivered_orders": "bigint",
+    "late_orders": "bigint", "reviews_received": "bigint", "positive_reviews": "bigint",
+    "_lines": "bigint", "_prices": "bigint", "_freights": "bigint", "_gmvs": "bigint",
+    "_delays": "bigint", "_delay_days": "bigint", "_scores": "bigint", "_score_sum": "bigint",
+}
+PRODUCT_SUMS = {
+    "order_count": "bigint", "total_units_sold": "bigint", "total_revenue": "decimal(22,2)",
+    "total_freight": "decimal(22,2)", "reviews_received": "bigint", "positive_reviews": "bigint",
+    "_lines": "bigint", "_prices": "bigint", "_freights": "bigint", "_ratios": "bigint",
+    "_ratio_sum": "decimal(26,4)", "_delays": "bigint", "_delay_days": "bigint", "_scores": "bigint",
+    "_score_sum": "bigint",
+}
+
+
+def _delivered_delay() -> Column:
     return F.when(F.col("is_delivered"), F.col("delivery_delay_days"))
 
 
+def _line_sums(units: str) -> dict[str, Column]:
+    """Sums and counts over lines that both tables hold."""
+    return {
+        "_lines": F.count(F.lit(1)),
+        units: F.sum("order_item_id"),
+        "total_revenue": F.sum("price"), "_prices": F.count("price"),
+        "total_freight": F.sum("freight_value"), "_freights": F.count("freight_value"),
+        "_delay_days": F.sum(_delivered_delay()), "_delays": F.count(_delivered_delay()),
+        "_score_sum": F.sum("review_score"), "_scores": F.count("review_score"),
+        "reviews_received": F.count_if(F.col("has_review")),
+        "positive_reviews": F.count_if(F.col("is_positive_review")),
+    }
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [c.alias(name) for name, c in columns.items()]
+
+
+def _mean(total: str, count: str, places: int, integral: bool = False) -> Column:
+    """An exact mean from a sum and its count; NULL without values."""
+    value = F.col(total).cast("decimal(20,0)") if integral else F.col(total)
+    return exact_ratio(value, F.col(count).cast("decimal(20,0)"), places)
+
+
+def _sum_or_null(total: str, count: str, precision: int = 22) -> Column:
+    return F.when(F.col(count) > 0, F.col(total)).cast(decimal_type(precision, 2))
+
+
+def add_up(totals: DataFrame, keys: tuple[str, ...], sums: dict[str, str], *more: Column) -> DataFrame:
+    """Add up totals of the same groups."""
+    return totals.groupBy(*keys).agg(
+        *[F.expr(f"CAST(coalesce(sum({c}), 0) AS {kind}) AS {c}") for c, kind in sums.items()], *more)
+
+
+def daily_order_totals(fact: DataFrame, *by: str) -> DataFrame:
+    """One row per group and order (and ``by``): its totals, and the distinct customers as a short list."""
+    return fact.select(*DAILY_INPUT, *by).groupBy(*DAILY_KEYS, "order_id", *by).agg(*_named(_line_sums("total_line_items") | {
+        "total_gmv": F.sum("total_item_value"), "_gmvs": F.count("total_item_value"),
+        "delivered_orders": F.coalesce(F.bool_or("is_delivered"), F.lit(False)).cast("int"),
+        "late_orders": F.coalesce(F.bool_or(F.col("delivery_delay_days") > 0), F.lit(False)).cast("int"),
+        "_customers": F.collect_set("customer_id"),
+    })).withColumn("total_orders", F.lit(1))
+
+
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """The metrics and all sums behind them per purchase date and customer state."""
+    orders = daily_order_totals(fact).select("*", F.posexplode_outer("_customers").alias("_nth", "_customer"))
+    # Nearly every order has one customer; the totals count with the first.
+    once = orders.selectExpr(*DAILY_KEYS, "_customer", *[f"IF(coalesce(_nth, 0) = 0, {c}, NULL) AS {c}" for c in DAILY_SUMS])
+    return daily_metrics(add_up(once, DAILY_KEYS, DAILY_SUMS, F.count_distinct("_customer").alias("unique_customers")))
+
+
+def daily_metrics(totals: DataFrame) -> DataFrame:
+    """Work out the daily metrics from totals; the sums behind them stay as further columns."""
+    metrics = {
+        "total_revenue": _sum_or_null("total_revenue", "_prices"),
+        "avg_order_value": _mean("total_revenue", "_prices", 2),
+        "total_freight": _sum_or_null("total_freight", "_freights"),
+        "total_gmv": _sum_or_null("total_gmv", "_gmvs", 23),
+        "avg_delay_days": _mean("_delay_days", "_delays", 2, integral=True),
+        "avg_review_score": _mean("_score_sum", "_scores", 2, integral=True),
+    }
+    hidden = [c for c in DAILY_SUMS if c.startswith("_")]
+    return totals.select(*[metrics.get(c, F.col(c)).alias(c) for c in DAILY_COLUMNS], *hidden)
+
+
 def daily_sales_metrics(fact: DataFrame) -> DataFrame:
     """Sales, delivery and review measures per purchase date and customer state."""
-    f = fact.select(*DAILY_INPUT)
-    return f.groupBy(*DAILY_KEYS).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("order_item_id").alias("total_line_items"),
-        rounded_sum("price").alias("total_revenue"),
-        exact_mean("price", 2).alias("avg_order_value"),
-        rounded_sum("freight_value").alias("total_freight"),
-        rounded_sum("total_item_value", precision=23).alias("total_gmv"),
-        F.count_distinct(F.when(F.col("is_delivered"), F.col("order_id"))).alias("delivered_orders"),
-        F.count_distinct(F.when(F.col("delivery_delay_days") > 0, F.col("order_id")))
-         .alias("late_orders"),
-        exact_mean(_delivered_delay(), 2, integral=True).alias("avg_delay_days"),
-        exact_mean("review_score", 2, integral=True).alias("avg_review_score"),
-        F.count_if(F.col("has_review")).alias("reviews_received"),
-        F.count_if(F.col("is_positive_review")).alias("positive_reviews"),
-    )
+    return daily_totals(fact).select(*DAILY_COLUMNS)
+
+
+def product_sums(fact: DataFrame, *by: str) -> DataFrame:
+    """The totals of each product, category, seller and state (and ``by``)."""
+    return fact.select(*PRODUCT_INPUT, *by).groupBy(*PRODUCT_KEYS, *by).agg(*_named(_line_sums("total_units_sold") | {
+        "order_count": F.count_distinct("order_id"),
+        "min_price": F.min("price"), "max_price": F.max("price"),
+        "_ratio_sum": F.sum("freight_ratio"), "_ratios": F.count("freight_ratio"),
+    })).select(*PRODUCT_KEYS, *by, "min_price", "max_price",
+               *[F.expr(f"CAST(coalesce({c}, 0) AS {kind}) AS {c}") for c, kind in PRODUCT_SUMS.items()])
+
+
+def product_metrics(totals: DataFrame) -> DataFrame:
+    """Work out the product metrics from totals; the sums behind them stay as further columns."""
+    metrics = {
+        "total_revenue": _sum_or_null("total_revenue", "_prices"),
+        "avg_price": _mean("total_revenue", "_prices", 2),
+        "total_freight": _sum_or_null("total_freight", "_freights"),
+        "avg_freight": _mean("total_freight", "_freights", 2),
+        "avg_freight_ratio": _mean("_ratio_sum", "_ratios", 4),
+        "avg_review_score": _mean("_score_sum", "_scores", 2, integral=True),
+        "satisfaction_rate": exact_ratio(F.col("positive_reviews"), F.col("reviews_received"), 4, integral=True),
+        "avg_delivery_delay_days": _mean("_delay_days", "_delays", 2, integral=True),
+    }
+    hidden = [c for c in PRODUCT_SUMS if c.startswith("_")]
+    return totals.select(*[metrics.get(c, F.col(c)).alias(c) for c in PRODUCT_COLUMNS], *hidden)
+
+
+def product_totals(fact: DataFrame) -> DataFrame:
+    """The metrics and all sums behind them per product, category, seller and state."""
+    return product_metrics(product_sums(fact))
 
 
 def product_performance_metrics(fact: DataFrame) -> DataFrame:
     """Volume, price, freight, satisfaction and delay per product, category, seller and state."""
-    f = fact.select(*PRODUCT_INPUT)
-    received = F.count_if(F.col("has_review"))
-    positive = F.count_if(F.col("is_positive_review"))
-    return f.groupBy(*PRODUCT_KEYS).agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("order_item_id").alias("total_units_sold"),
-        rounded_sum("price").alias("total_revenue"),
-        exact_mean("price", 2).alias("avg_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        rounded_sum("freight_value").alias("total_freight"),
-        exact_mean("freight_value", 2).alias("avg_freight"),
-        exact_mean("freight_ratio", 4).alias("avg_freight_ratio"),
-        exact_mean("review_score", 2, integral=True).alias("avg_review_score"),
-        received.alias("reviews_received"),
-        positive.alias("positive_reviews"),
-        exact_ratio(positive, received, 4, integral=True).alias("satisfaction_rate"),
-        exact_mean(_delivered_delay(), 2, integral=True).alias("avg_delivery_delay_days"),
-    )
+    return product_totals(fact).select(*PRODUCT_COLUMNS)

@@ -9,11 +9,13 @@ refresh from 0.9 s to 1.1 s lasted one second.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.timefns import as_instant, second_boundaries
+from marketlake.operators.gold import DAILY_KEYS
 
 ANALYTICS = "ANALYTICS"
 
@@ -48,13 +50,19 @@ def pipeline_health(status: DataFrame) -> DataFrame:
                                      "last_suspended_on").orderBy("name")
 
 
-def recent_refreshes(history: DataFrame, as_of: dt.datetime | str, hours: int = 24,
+def _hours_before(as_of: dt.datetime | str | None, hours: int) -> F.Column:
+    instant = F.current_timestamp() if as_of is None else as_instant(as_of)
+    return instant - F.make_dt_interval(F.lit(0), F.lit(hours))
+
+
+def recent_refreshes(history: DataFrame, as_of: dt.datetime | str | None = None, hours: int = 24,
                      errors: bool = False) -> DataFrame:
     """Analytics refreshes started at or after ``as_of - hours``, newest first.
 
-    With ``errors`` the error message is included, to investigate failures.
+    ``as_of`` is the present moment unless given. With ``errors`` the error
+    message is included, to investigate failures.
     """
-    cutoff = as_instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
+    cutoff = _hours_before(as_of, hours)
     rows = _analytics(history).where(F.col("refresh_start_time") >= cutoff)
     cols = ["name", "refresh_action", "state"]
     if errors:
@@ -63,7 +71,7 @@ def recent_refreshes(history: DataFrame, as_of: dt.datetime | str, hours: int =
         .orderBy(F.desc_nulls_last("refresh_start_time"))
 
 
-def recent_refresh_errors(history: DataFrame, as_of: dt.datetime | str,
+def recent_refresh_errors(history: DataFrame, as_of: dt.datetime | str | None = None,
                           hours: int = 24) -> DataFrame:
     """Recent analytics refreshes with their error messages and durations."""
     return recent_refreshes(history, as_of, hours, errors=True)
@@ -112,6 +120,46 @@ def table_overview(status: DataFrame, derived: dict[str, DataFrame]) -> DataFram
             .orderBy("name"))
 
 
+def store_overview(status: DataFrame, history: DataFrame, derived: dict[str, DataFrame],
+                   as_of: dt.datetime | str | None = None, hours: int = 24) -> DataFrame:
+    """Everything to know about each derived table of a store at a glance.
+
+    Lag and scheduling state, action and state of the latest refresh, how many
+    refreshes started in the last ``hours`` (up to the present moment unless
+    ``as_of`` is given), and the rows now stored. A table that was never
+    refreshed or stored has NULL or 0 there.
+    """
+    recent = _analytics(history).groupBy("name").agg(
+        F.count_if(F.col("refresh_start_time") >= _hours_before(as_of, hours)).alias("recent_refreshes"))
+    latest = latest_refresh(history).select("name", "refresh_action", "state")
+    return (pipeline_health(status).join(latest, "name", "left").join(recent, "name", "left")
+            .join(table_counts(derived), "name", "left")
+            .select("name", "target_lag", "scheduling_state", "last_suspended_on", "refresh_action", "state",
+                    F.coalesce("recent_refreshes", F.lit(0)).alias("recent_refreshes"), "row_count")
+            .orderBy("name"))
+
+
+def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a refresh changed in the daily table: one row per group that differs.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; orders and revenue are
+    given before and after. NULL keys and values count as equal to each other.
+    """
+    values = [c for c in before.columns if c not in DAILY_KEYS]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"{name}_{k}") for k in DAILY_KEYS], F.struct(*values).alias(name))
+
+    same = reduce(F.Column.__and__, [F.col(f"before_{k}").eqNullSafe(F.col(f"after_{k}")) for k in DAILY_KEYS])
+    both = side(before, "before").join(side(after, "after"), same, "full")
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *[F.when(F.col("after").isNull(), F.col(f"before_{k}")).otherwise(F.col(f"after_{k}")).alias(k) for k in DAILY_KEYS],
+        change.alias("change"),
+        F.col("before.total_orders").alias("orders_before"), F.col("after.total_orders").alias("orders_after"),
+        F.col("before.total_revenue").alias("revenue_before"), F.col("after.total_revenue").alias("revenue_after"))
+
+
 def raw_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Row counts of the eight raw tables, repeats included, sorted by table name."""
     return table_counts(raw, label="tbl", value="rows").orderBy("tbl")

@@ -1,96 +1,34 @@
 """Incremental refresh: recompute only what newly arrived raw rows touch.
 
 Raw tables are append-only, so every row a derived table ever held for an
-order came from raw rows that are still stored. That gives exact change sets
-without keeping old derived rows around:
+order came from raw rows that are still stored. That gives exact change sets:
 
 * The changed orders are those named by new header, line, payment or review
   rows, plus those reached through new customer, product, seller or
   category-translation rows (``changed_orders``).
-* Silver rows are replaced order by order: all rows of a changed order are
-  dropped and recomputed from all of its raw rows.
-* A daily group is keyed by date first, and every date a changed order ever
-  had is a purchase date of one of its header rows. Recomputing every group
-  of those dates from the fact table is therefore exact.
-* Likewise every product group a changed order ever touched has the
-  ``product_id`` of one of its raw lines, so the product groups of those
-  products are recomputed.
-
-Rounded means and distinct counts cannot be merged, so touched groups are
-recomputed from the fact table rather than patched.
-
-Each derived table is partitioned (by month, or by a hash bucket of the
-product) and a refresh replaces only the partitions it touches: it stages
-their full new contents, then swaps them in with a dynamic partition
-overwrite. Replacing all rows of a changed order (or group) is idempotent,
-so a refresh interrupted at any point can simply be run again.
+* Silver rows are replaced order by order: a refresh writes all rows of the
+  changed orders as a further part of the table, and nothing else.
+* Gold groups are patched. The totals of a group lose what the old fact rows of
+  changed orders gave and gain what the new ones give. Two things do not add up
+  and are settled apart: whether a customer still has another order in the
+  group, and the new least or greatest price once the old one is gone. Only
+  then are other fact rows read, and only those of the groups in question.
+
+All functions here write new parts and alter none, so a refresh that stops at any
+point leaves the tables as they were and can simply be run again.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.timefns import month_start
 from marketlake.operators import gold, silver
 from marketlake.plans.parallel import run_concurrently
-from marketlake.sources import store
-
-PRODUCT_BUCKETS = 64
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a derived table is partitioned: a column name and its expression."""
-    column: str
-    expression: Callable[[], Column]
-
-
-def _order_month() -> Column:
-    return month_start(F.col("order_date"))
-
-
-def _ship_month() -> Column:
-    return month_start(F.col("shipping_limit_date"))
-
-
-def _product_bucket(buckets: int = PRODUCT_BUCKETS) -> Callable[[], Column]:
-    return lambda: F.pmod(F.xxhash64(F.col("product_id")), F.lit(buckets)).cast("int")
-
-
-LAYOUTS: dict[str, Layout] = {
-    "orders_enriched": Layout("order_month", _order_month),
-    "order_items_enriched": Layout("ship_month", _ship_month),
-    "order_fact": Layout("order_month", _order_month),
-    "daily_sales_metrics": Layout("order_month", _order_month),
-    "product_performance_metrics": Layout("product_bucket", _product_bucket()),
-}
-
-COLUMNS: dict[str, tuple[str, ...]] = {
-    "orders_enriched": silver.ORDERS_ENRICHED_COLUMNS,
-    "order_items_enriched": silver.ORDER_ITEMS_ENRICHED_COLUMNS,
-    "order_fact": silver.ORDER_FACT_COLUMNS,
-    "daily_sales_metrics": gold.DAILY_COLUMNS,
-    "product_performance_metrics": gold.PRODUCT_COLUMNS,
-}
-
-
-def with_layout(df: DataFrame, table: str) -> DataFrame:
-    layout = LAYOUTS[table]
-    return df.withColumn(layout.column, layout.expression())
-
-
-def read_derived(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """A stored derived table with its declared columns only."""
-    df = store.read_table(spark, root, table)
-    if df is None:
-        return None
-    return df.select(*COLUMNS[table])
-
+from marketlake.plans.versions import KEYS, MONTH, read_parts, same_keys, with_prefix, write_change
 
 # ---------------------------------------------------------------- change sets
 
@@ -134,74 +72,6 @@ def changed_orders(all_raw: dict[str, DataFrame], new_raw: dict[str, DataFrame])
             .distinct())
 
 
-# ------------------------------------------------------- partition replacement
-
-def _partition_values(df: DataFrame, column: str) -> list:
-    """The distinct partition values of ``df``; bounded by the table's partition count."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def _in_partitions(column: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
-def replace_partitions(spark: SparkSession, root: str, table: str, recomputed: DataFrame,
-                       touched: list, drop_rows: Callable[[DataFrame], DataFrame],
-                       upto: int) -> None:
-    """Swap in new contents for the ``touched`` partitions of a stored table.
-
-    The new contents are the stored rows of those partitions minus what
-    ``drop_rows`` removes, plus ``recomputed`` (already carrying the layout
-    column). They are staged first, because a job may not overwrite the
-    folder it reads, then written with a dynamic partition overwrite.
-    """
-    layout = LAYOUTS[table]
-    if not touched:
-        return
-    stored = store.read_table(spark, root, table)
-    kept = drop_rows(stored.where(_in_partitions(layout.column, touched)))
-    part = kept.select(*COLUMNS[table], layout.column).unionByName(
-        recomputed.select(*COLUMNS[table], layout.column))
-    staged_path = store.staging_path(root, table)
-    token = uuid.uuid4().hex
-    (part.withColumn("_upto", F.lit(int(upto)).cast("bigint")).withColumn("_token", F.lit(token))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .parquet(staged_path))
-    # Written last: only staged rows that agree with it are complete.
-    (spark.read.parquet(staged_path).agg(F.count("*").alias("n")).withColumn("token", F.lit(token))
-          .write.mode("overwrite").parquet(store.staging_mark_path(root, table)))
-    apply_staged(spark, root, table)
-
-
-def apply_staged(spark: SparkSession, root: str, table: str) -> int | None:
-    """Write the staged partitions of ``table`` into place; returns the batch they reflect."""
-    layout = LAYOUTS[table]
-    staged = store.try_read(spark, store.staging_path(root, table))
-    if staged is None:
-        return None
-    store.overwrite_partitions(staged.drop("_upto", "_token"), root, table, layout.column)
-    return None
-
-
-def staged_batch(spark: SparkSession, root: str, table: str) -> int | None:
-    """The batch a complete staged replacement reflects, if one is left from a stopped run.
-
-    Rows that a run had only begun to stage do not count.
-    """
-    staged = store.try_read(spark, store.staging_path(root, table))
-    mark = store.try_read(spark, store.staging_mark_path(root, table))
-    if staged is None or mark is None or "_token" not in staged.columns:
-        return None
-    done = mark.first()
-    found = staged.where(F.col("_token") == done["token"]).agg(
-        F.count("*").alias("n"), F.max("_upto").alias("upto")).first()
-    return found["upto"] if done["n"] == found["n"] else None
-
-
 # ----------------------------------------------------------- table refreshes
 
 def _restrict(df: DataFrame, orders: DataFrame) -> DataFrame:
@@ -219,143 +89,143 @@ def _used_rows(dim: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return dim.join(used, key, "left_semi")
 
 
-def _silver_for(all_raw: dict[str, DataFrame], headers: DataFrame | None,
-                items: DataFrame | None) -> tuple[DataFrame | None, DataFrame | None]:
-    """Enriched orders and lines for already restricted headers and lines."""
-    oe = ie = None
-    if headers is not None:
-        oe = silver.orders_enriched(
-            headers, _used_rows(all_raw["customers"], headers, "customer_id"))
-    if items is not None:
-        products = _used_rows(all_raw["products"], items, "product_id")
-        ie = silver.order_items_enriched(
-            items, products, _used_rows(all_raw["sellers"], items, "seller_id"),
-            all_raw["product_category_name_translation"])
-    return oe, ie
-
-
 @dataclass
 class Changes:
     """What new raw batches touch, stored once per refresh run and read back.
 
     ``headers``: orders whose enriched header rows may change; ``lines``:
-    orders whose enriched lines may change; ``orders``: all changed orders;
-    ``months``/``ship_months``: purchase and shipping months of their raw
-    headers and lines; ``dates``: their purchase dates; ``products``: the
-    products on their raw lines. Each is small next to the tables, and
-    storing them cuts the lineage that every table refresh would otherwise
-    recompute.
+    orders whose enriched lines may change; ``orders``: all changed orders.
+    Each is small next to the tables, and storing them cuts the lineage that
+    every table refresh would otherwise recompute.
     """
     headers: DataFrame
     lines: DataFrame
     orders: DataFrame
-    dates: DataFrame
-    products: DataFrame
+    folder: str
 
 
 def _store_small(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def compute_changes(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
-                    new_raw: dict[str, DataFrame], tag: str) -> Changes:
-    """Compute and store the change sets of the batches in ``new_raw``."""
-    base = f"{root.rstrip('/')}/_work/changes-{tag}"
+def compute_changes(all_raw: dict[str, DataFrame], new_raw: dict[str, DataFrame], folder: str) -> Changes:
+    """Compute the change sets of the batches in ``new_raw`` and store them in a new folder."""
     headers, lines = run_concurrently([
-        lambda: _store_small(orders_changed_for_headers(all_raw, new_raw).distinct(),
-                             f"{base}/headers"),
-        lambda: _store_small(orders_changed_for_lines(all_raw, new_raw).distinct(),
-                             f"{base}/lines")])
+        lambda: _store_small(orders_changed_for_headers(all_raw, new_raw).distinct(), f"{folder}/headers"),
+        lambda: _store_small(orders_changed_for_lines(all_raw, new_raw).distinct(), f"{folder}/lines")])
     orders = _store_small(
         headers.unionByName(lines).unionByName(_ids(new_raw["order_payments"]))
-        .unionByName(_ids(new_raw["order_reviews"])).distinct(), f"{base}/orders")
-    dates, products = run_concurrently([
-        lambda: _store_small(
-            _restrict(all_raw["orders"], orders)
-            .select(F.to_date("order_purchase_timestamp").alias("touched_date")).distinct(),
-            f"{base}/dates"),
-        lambda: _store_small(
-            _restrict(all_raw["order_items"], orders).select("product_id")
-            .where(F.col("product_id").isNotNull()).distinct(), f"{base}/products")])
-    return Changes(headers, lines, orders, dates, products)
-
-
-def _months_of(df: DataFrame, ts_col: str) -> list:
-    return _partition_values(df.select(month_start(F.col(ts_col)).alias("m")), "m")
-
-
-def refresh_orders_enriched(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
-                            changes: Changes, upto: int) -> None:
-    """Replace all stored rows of orders touched by new headers or customers."""
-    changed = changes.headers
-    headers = _restrict(all_raw["orders"], changed)
-    oe, _ = _silver_for(all_raw, headers, None)
-    recomputed = with_layout(oe, "orders_enriched")
-    replace_partitions(spark, root, "orders_enriched", recomputed,
-                       _months_of(headers, "order_purchase_timestamp"),
-                       lambda df: df.join(changed, "order_id", "left_anti"), upto)
-
-
-def refresh_order_items_enriched(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
-                                 changes: Changes, upto: int) -> None:
-    """Replace all stored lines of orders touched by new lines or line dimensions."""
-    changed = changes.lines
-    items = _restrict(all_raw["order_items"], changed)
-    _, ie = _silver_for(all_raw, None, items)
-    recomputed = with_layout(ie, "order_items_enriched")
-    replace_partitions(spark, root, "order_items_enriched", recomputed,
-                       _months_of(items, "shipping_limit_date"),
-                       lambda df: df.join(changed, "order_id", "left_anti"), upto)
-
-
-def fact_for_orders(all_raw: dict[str, DataFrame], orders: DataFrame) -> DataFrame:
-    """Fact rows of the given orders, computed from all of their raw rows."""
-    headers = _restrict(all_raw["orders"], orders)
-    items = _restrict(all_raw["order_items"], orders)
-    oe, ie = _silver_for(all_raw, headers, items)
-    return silver.order_fact(oe, ie, _restrict(all_raw["order_payments"], orders),
-                             _restrict(all_raw["order_reviews"], orders))
-
-
-def refresh_order_fact(spark: SparkSession, root: str, all_raw: dict[str, DataFrame],
-                       changes: Changes, upto: int) -> None:
-    """Replace all stored fact rows of changed orders, late payments and reviews included."""
+        .unionByName(_ids(new_raw["order_reviews"])).distinct(), f"{folder}/orders")
+    return Changes(headers, lines, orders, folder)
+
+
+def refresh_orders_enriched(root: str, all_raw: dict[str, DataFrame], changes: Changes) -> str:
+    """Write all enriched rows of orders touched by new headers or customers."""
+    headers = _restrict(all_raw["orders"], changes.headers)
+    rows = silver.orders_enriched(headers, _used_rows(all_raw["customers"], headers, "customer_id"))
+    return write_change(rows, changes.headers, root, "orders_enriched")
+
+
+def refresh_order_items_enriched(root: str, all_raw: dict[str, DataFrame], changes: Changes) -> str:
+    """Write all enriched lines of orders touched by new lines or line dimensions."""
+    items = _restrict(all_raw["order_items"], changes.lines)
+    rows = silver.order_items_enriched(
+        items, _used_rows(all_raw["products"], items, "product_id"),
+        _used_rows(all_raw["sellers"], items, "seller_id"), all_raw["product_category_name_translation"])
+    return write_change(rows, changes.lines, root, "order_items_enriched")
+
+
+def refresh_order_fact(root: str, all_raw: dict[str, DataFrame], orders_enriched: DataFrame,
+                       items_enriched: DataFrame, changes: Changes) -> str:
+    """Write all fact rows of changed orders from the refreshed silver tables."""
     changed = changes.orders
-    recomputed = with_layout(fact_for_orders(all_raw, changed), "order_fact")
-    months = _partition_values(
-        changes.dates.select(month_start(F.col("touched_date")).alias("m")), "m")
-    replace_partitions(spark, root, "order_fact", recomputed, months,
-                       lambda df: df.join(changed, "order_id", "left_anti"), upto)
+    rows = silver.order_fact(_restrict(orders_enriched, changed), _restrict(items_enriched, changed),
+                             _restrict(all_raw["order_payments"], changed), _restrict(all_raw["order_reviews"], changed))
+    return write_change(rows, changed, root, "order_fact")
+
+
+@dataclass
+class FactChange:
+    """How a refresh changes the fact table.
+
+    ``lines`` has the fact rows of changed orders as they were, with ``_sign``
+    -1, and as they are now, with 1; ``fact`` is the whole table after the refresh.
+    """
+    lines: DataFrame
+    fact: DataFrame
+    orders: DataFrame
+
+
+def fact_change(spark: SparkSession, before: tuple[str, ...], after: tuple[str, ...], changes: Changes) -> FactChange:
+    """The change between two versions of the fact table; its lines are looked up once and stored."""
+    columns = sorted({*gold.DAILY_INPUT, *gold.PRODUCT_INPUT})
+    fact = read_parts(spark, "order_fact", after)
+    # The last part alone holds the new rows if one refresh lies between the versions.
+    added = read_parts(spark, "order_fact", after[-1:]) if after[:-1] == before else _restrict(fact, changes.orders)
+    removed = _restrict(read_parts(spark, "order_fact", before), changes.orders)
+    lines = removed.select(*columns, F.lit(-1).alias("_sign")).unionByName(added.select(*columns, F.lit(1).alias("_sign")))
+    return FactChange(_store_small(lines, f"{changes.folder}/lines-{uuid.uuid4().hex}"), fact, changes.orders)
+
+
+def _customer_moves(change: FactChange) -> DataFrame:
+    """How many customers each daily group gains or loses, as ``unique_customers``.
+
+    Only customers whose last changed order left a group, or whose first one
+    came into it, are looked up among the other orders of those groups.
+    """
+    table, keys = "daily_sales_metrics", gold.DAILY_KEYS
+    moved = change.lines.where("customer_id IS NOT NULL").groupBy(*keys, "customer_id") \
+        .agg(F.expr("CAST(max(_sign = 1) AS INT) - CAST(max(_sign = -1) AS INT) AS unique_customers")) \
+        .where("unique_customers != 0").withColumn(MONTH, F.trunc("order_date", "month"))
+    others = change.fact.select(*keys, "customer_id", "order_id", MONTH).join(change.orders, "order_id", "left_anti")
+    others = with_prefix(others, table, "_of_").withColumnsRenamed({"customer_id": "_customer", MONTH: "_of_month"})
+    same = same_keys(table, "_of_") & F.expr(f"customer_id = _customer AND {MONTH} <=> _of_month")
+    known = others.join(moved, same, "left_semi").select(*["_of_" + k for k in keys], "_customer").distinct()
+    return moved.join(known, same_keys(table, "_of_") & F.expr("customer_id = _customer"), "left_anti") \
+        .select(*keys, "unique_customers")
+
+
+def _signed(sums: dict[str, str]) -> list[str]:
+    return [f"_sign * {c} AS {c}" for c in sums]
+
+
+def _touched(stored: DataFrame, change: FactChange, table: str) -> tuple[DataFrame, DataFrame]:
+    """The groups that changed orders were or are in, and their stored rows."""
+    touched = change.lines.select(*KEYS[table]).distinct()
+    return touched, stored.join(with_prefix(touched, table, "_of_"), same_keys(table, "_of_"), "left_semi")
+
+
+def refresh_daily_sales_metrics(root: str, stored: DataFrame, change: FactChange) -> str:
+    """Patch the daily groups that changed orders touch; ``stored`` is the table so far."""
+    keys, sums = gold.DAILY_KEYS, gold.DAILY_SUMS
+    touched, old = _touched(stored, change, "daily_sales_metrics")
+    lines = gold.daily_order_totals(change.lines, "_sign").selectExpr(*keys, *_signed(sums))
+    parts = old.select(*keys, "unique_customers", *sums).unionByName(lines, allowMissingColumns=True) \
+        .unionByName(_customer_moves(change), allowMissingColumns=True)
+    merged = gold.add_up(parts, keys, sums | {"unique_customers": "bigint"}).where("_lines > 0")
+    return write_change(gold.daily_metrics(merged), touched, root, "daily_sales_metrics")
 
 
-def refresh_daily_sales_metrics(spark: SparkSession, root: str, changes: Changes,
-                                fact: DataFrame, upto: int) -> None:
-    """Recompute every daily group on a purchase date of a changed order.
+def refresh_product_performance_metrics(root: str, stored: DataFrame, change: FactChange) -> tuple[str, ...]:
+    """Patch the product groups that changed orders touch; ``stored`` is the table so far.
 
-    ``fact`` is the stored, already refreshed fact table. Groups with a NULL
-    state (or date) are matched null-safely like any other.
+    A second part follows where a group lost its least or greatest price.
     """
-    dates = changes.dates
-    months = _partition_values(dates.select(month_start(F.col("touched_date")).alias("m")), "m")
-    fact_rows = fact.where(_in_partitions("order_month", months)) \
-        .join(dates, F.col("order_date").eqNullSafe(F.col("touched_date")), "left_semi")
-    recomputed = with_layout(gold.daily_sales_metrics(fact_rows), "daily_sales_metrics")
-
-    def drop_rows(df: DataFrame) -> DataFrame:
-        return df.join(dates, F.col("order_date").eqNullSafe(F.col("touched_date")), "left_anti")
-
-    replace_partitions(spark, root, "daily_sales_metrics", recomputed, months, drop_rows, upto)
-
-
-def refresh_product_performance_metrics(spark: SparkSession, root: str, changes: Changes,
-                                        fact: DataFrame, upto: int) -> None:
-    """Recompute every product group of a product on a line of a changed order."""
-    products = changes.products
-    buckets = _partition_values(
-        with_layout(products, "product_performance_metrics"), "product_bucket")
-    fact_rows = fact.join(products, "product_id", "left_semi")
-    recomputed = with_layout(gold.product_performance_metrics(fact_rows),
-                             "product_performance_metrics")
-    replace_partitions(spark, root, "product_performance_metrics", recomputed, buckets,
-                       lambda df: df.join(products, "product_id", "left_anti"), upto)
+    table, keys, sums = "product_performance_metrics", gold.PRODUCT_KEYS, gold.PRODUCT_SUMS
+    touched, old = _touched(stored, change, table)
+    lines = gold.product_sums(change.lines, "_sign").selectExpr(*keys, *_signed(sums), "_sign", "min_price", "max_price")
+    parts = old.selectExpr(*keys, *sums, "0 AS _sign", "min_price", "max_price").unionByName(lines)
+    prices = [F.expr(f"{f}(IF(_sign = {sign}, {f}_price, NULL)) AS {name}_{f}")
+              for name, sign in (("old", 0), ("removed", -1), ("added", 1)) for f in ("min", "max")]
+    merged = gold.add_up(parts, keys, sums, *prices).where("_lines > 0").selectExpr(
+        "*", "least(old_min, added_min) AS min_price", "greatest(old_max, added_max) AS max_price")
+    # The old extreme went and no new line reaches it: another line of the group may hold the next one.
+    gone = """coalesce(removed_min = old_min AND NOT coalesce(added_min <= old_min, false)
+                       OR removed_max = old_max AND NOT coalesce(added_max >= old_max, false), false)"""
+    lost = _store_small(merged.where(gone).select(*keys), f"{root.rstrip('/')}/_work/{uuid.uuid4().hex}")
+    path = write_change(gold.product_metrics(merged), touched, root, table)
+    if lost.isEmpty():
+        return (path,)
+    rows = change.fact.join(with_prefix(lost, table, "_of_"), same_keys(table, "_of_"), "left_semi")
+    return path, write_change(gold.product_totals(rows), lost, root, table)

@@ -94,6 +94,47 @@ SILVER_TABLES: tuple[str, ...] = ("orders_enriched", "order_items_enriched", "or
 GOLD_TABLES: tuple[str, ...] = ("daily_sales_metrics", "product_performance_metrics")
 DERIVED_TABLES: tuple[str, ...] = SILVER_TABLES + GOLD_TABLES
 
+# The derived tables' columns and types, in order.
+DERIVED_SCHEMAS: dict[str, str] = {
+    "orders_enriched": """
+        order_id string, customer_id string, order_status string, order_timestamp timestamp_ntz,
+        order_date date, day_name string, order_hour int, order_delivered_customer_date
+        timestamp_ntz, order_estimated_delivery_date timestamp_ntz, delivery_delay_days int,
+        is_delivered boolean, customer_unique_id string, customer_city string, customer_state
+        string, customer_zip_code_prefix string""",
+    "order_items_enriched": """
+        order_id string, order_item_id bigint, product_id string, seller_id string,
+        shipping_limit_date timestamp_ntz, price decimal(12,2), freight_value decimal(12,2),
+        total_item_value decimal(13,2), freight_ratio decimal(16,4), product_category_name string,
+        category_english string, product_weight_g bigint, product_photos_qty bigint, seller_city
+        string, seller_state string, seller_zip_code_prefix string""",
+    "order_fact": """
+        order_id string, customer_id string, customer_unique_id string, customer_city string,
+        customer_state string, customer_zip_code_prefix string, order_status string, order_timestamp
+        timestamp_ntz, order_date date, day_name string, order_hour int, is_delivered boolean,
+        delivery_delay_days int, order_estimated_delivery_date timestamp_ntz,
+        order_delivered_customer_date timestamp_ntz, order_item_id bigint, product_id string,
+        seller_id string, seller_city string, seller_state string, product_category_name string,
+        category_english string, product_weight_g bigint, product_photos_qty bigint,
+        shipping_limit_date timestamp_ntz, price decimal(12,2), freight_value decimal(12,2),
+        total_item_value decimal(13,2), freight_ratio decimal(16,4), payment_type string,
+        payment_installments bigint, payment_value decimal(22,2), review_score bigint, has_review
+        boolean, is_positive_review boolean""",
+    "daily_sales_metrics": """
+        order_date date, day_name string, customer_state string, total_orders bigint,
+        unique_customers bigint, total_line_items bigint, total_revenue decimal(22,2),
+        avg_order_value decimal(16,2), total_freight decimal(22,2), total_gmv decimal(23,2),
+        delivered_orders bigint, late_orders bigint, avg_delay_days decimal(16,2), avg_review_score
+        decimal(16,2), reviews_received bigint, positive_reviews bigint""",
+    "product_performance_metrics": """
+        product_id string, category_english string, seller_id string, seller_state string,
+        order_count bigint, total_units_sold bigint, total_revenue decimal(22,2), avg_price
+        decimal(16,2), min_price decimal(12,2), max_price decimal(12,2), total_freight
+        decimal(22,2), avg_freight decimal(16,2), avg_freight_ratio decimal(16,4), avg_review_score
+        decimal(16,2), reviews_received bigint, positive_reviews bigint, satisfaction_rate
+        decimal(16,4), avg_delivery_delay_days decimal(16,2)""",
+}
+
 # Monitoring tables: the append-only refresh log and the per-table status.
 REFRESH_HISTORY_SCHEMA = _schema(
     ("name", S), ("schema_name", S), ("refresh_action", S), ("state", S),

@@ -9,9 +9,8 @@ files may sit in one folder. Columns bind by position.
 A row is rejected when its field count is wrong, a value does not read as
 its declared type, or a required identifier is NULL; loading goes on with
 the other rows. Rejected rows are stored next to the good ones, in the same
-write, flagged and kept as text, so a file's rows become visible together
-and a file is recognised as loaded from the raw table itself: offering the
-same files again loads nothing twice.
+write, flagged and kept as text, so a file's rows become visible together. A
+register lists the files that were loaded: offering them again loads nothing twice.
 
 Quoted fields may span lines, so a file is parsed by one task
 (``multiLine``); land many moderate files rather than one huge one.
@@ -20,6 +19,7 @@ Quoted fields may span lines, so a file is parsed by one task
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,53 +138,66 @@ def split_rejects(text: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return good, rejected
 
 
-def _files_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/_files/{table}"
+def _files_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_files"
 
 
-_FILES_SCHEMA = T.StructType([T.StructField(store.SOURCE_FILE, T.StringType()),
+_FILES_SCHEMA = T.StructType([T.StructField("tbl", T.StringType()),
+                              T.StructField(store.SOURCE_FILE, T.StringType()),
                               T.StructField(store.BATCH, T.LongType())])
 
 
-def _loaded_files(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Files whose rows (good or rejected) are already stored for ``table``.
-
-    Each load records its files in a small per-batch file log. Raw batches
-    newer than the log (a load stopped before recording) and the streaming
-    sink are read for their file names as well; the batch filter prunes the
-    older raw partitions, so the raw table is not scanned whole.
-    """
-    log = store.try_read(spark, _files_path(root, table), _FILES_SCHEMA)
-    logged_upto = None
-    parts = []
-    if log is not None:
-        logged_upto = log.agg(F.max(store.BATCH)).first()[0]
-        parts.append(log.select(store.SOURCE_FILE))
-    recent = store.read_raw(spark, root, table, after=logged_upto, include_rejected=True)
-    parts.append(recent.select(store.SOURCE_FILE).where(F.col(store.SOURCE_FILE).isNotNull()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def landing_glob(landing: str, tables: tuple[str, ...] = RAW_TABLES) -> str:
+    """One path for the landing folders of several tables, those that exist."""
+    return f"{landing.rstrip('/')}/{{{','.join(LANDING_FOLDERS[t] for t in tables)}}}"
 
 
-def _new_files(spark: SparkSession, folder: str, loaded: DataFrame) -> list[str]:
-    """Paths of the files in ``folder`` that are not ``loaded`` yet; no file is opened."""
-    listed = spark.read.format("binaryFile").load(folder).select(
-        "path", F.col("_metadata.file_path").alias(store.SOURCE_FILE))
-    fresh = listed.join(loaded, store.SOURCE_FILE, "left_anti").select("path").collect()
-    # The reader takes paths as patterns, so special characters in names are escaped.
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row["path"]) for row in fresh]
+def name_files(listed: DataFrame) -> DataFrame:
+    """Path, raw table and source-file name of listed files; no file is opened."""
+    folder = F.element_at(F.split("path", "/"), -2)
+    table = F.create_map(*[F.lit(x) for t, f in LANDING_FOLDERS.items() for x in (f, t)])[folder]
+    return listed.select("path", table.alias("tbl"), F.col("_metadata.file_path").alias(store.SOURCE_FILE))
 
 
-def _record_files(spark: SparkSession, root: str, table: str, batch_id: int) -> None:
-    """Add the files stored in ``batch_id`` to the file log (replacing that batch's entry)."""
-    files = (store.read_raw(spark, root, table, after=batch_id - 1, upto=batch_id,
-                            include_rejected=True)
+def _unregistered(spark: SparkSession, root: str, tables: tuple[str, ...], last: int | None) -> DataFrame:
+    """Files of raw batches after ``last``: a load that stopped had stored but not registered them."""
+    parts = [store.read_raw(spark, root, t, after=last, include_rejected=True)
              .where(F.col(store.SOURCE_FILE).isNotNull())
-             .select(store.SOURCE_FILE, store.BATCH).distinct())
-    (files.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(store.BATCH).parquet(_files_path(root, table)))
+             .select(F.lit(t).alias("tbl"), store.SOURCE_FILE, store.BATCH) for t in tables]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def load_files(spark: SparkSession, root: str, offered: DataFrame, batch_id: int | None = None) -> int | None:
+    """Load each offered file that is not in the register of loaded files, and register it.
+
+    Bulk loads and streams share the register, so a file counts once whichever
+    way it comes and however often. ``offered`` has the columns of
+    ``name_files``. New rows, good and rejected, are stored as one batch per
+    table. Returns the batch, or ``None`` if there was nothing to load.
+    """
+    register = store.try_read(spark, _files_path(root), _FILES_SCHEMA)
+    last = None if register is None else register.agg(F.max(store.BATCH)).first()[0]
+    stray = _unregistered(spark, root, RAW_TABLES, last)
+    known = stray if register is None else stray.unionByName(register)
+    fresh = offered.join(known, ["tbl", store.SOURCE_FILE], "left_anti").distinct().collect()
+    if not fresh:
+        return None
+    if batch_id is None:
+        latest = store.latest_batch(spark, root)
+        batch_id = 0 if latest is None else latest + 1
+    stray = stray.collect()
+
+    def load_one(table: str) -> None:
+        # The reader takes paths as patterns, so special characters in names are escaped.
+        files = [re.sub(r"([\\*?\[\]{}])", r"\\\1", r["path"]) for r in fresh if r["tbl"] == table]
+        text = read_csv_folder(spark, files, table, with_source=True)
+        store.append_raw_batch(parse_landing(text, table), root, table, batch_id)
+
+    # The tables are independent, so their loads run as concurrent Spark jobs.
+    run_concurrently([lambda t=t: load_one(t) for t in sorted({r["tbl"] for r in fresh})])
+    rows = [tuple(r) for r in stray] + [(r["tbl"], r[store.SOURCE_FILE], batch_id) for r in fresh]
+    spark.createDataFrame(rows, _FILES_SCHEMA).coalesce(1).write.mode("append").parquet(_files_path(root))
+    return batch_id
 
 
 def parse_landing(text: DataFrame, table: str) -> DataFrame:
@@ -199,31 +212,19 @@ def load_raw_landing(spark: SparkSession, landing: str, root: str,
                      tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Bulk-load the landing folders of the raw tables; each file is loaded once.
 
-    Files already present in a raw table are skipped. New rows, good and
-    rejected, are stored as one batch per table. Returns one row per table:
-    ``tbl`` (landing folder), ``rows_loaded`` (rows now in the raw table that
-    came from files) and ``rows_rejected``.
+    Files that were loaded before, in bulk or by a stream, are skipped, and so
+    are folders that do not exist. New rows, good and rejected, are stored as one
+    batch per table. Returns one row per table: ``tbl`` (landing folder),
+    ``rows_loaded`` (rows now in the raw table that came from files) and
+    ``rows_rejected``.
     """
-    if batch_id is None:
-        latest = store.latest_batch(spark, root)
-        batch_id = 0 if latest is None else latest + 1
-
-    def load_one(table: str) -> None:
-        folder = f"{landing.rstrip('/')}/{LANDING_FOLDERS[table]}"
-        try:
-            files = _new_files(spark, folder, _loaded_files(spark, root, table))
-        except AnalysisException as missing:
-            if missing.getCondition() == "PATH_NOT_FOUND":
-                return
+    try:
+        listed = spark.read.format("binaryFile").load(landing_glob(landing, tables))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        if not files:
-            return
-        text = read_csv_folder(spark, files, table, with_source=True)
-        store.append_raw_batch(parse_landing(text, table), root, table, batch_id)
-        _record_files(spark, root, table, batch_id)
-
-    # The tables are independent, so their loads run as concurrent Spark jobs.
-    run_concurrently([lambda t=t: load_one(t) for t in tables])
+    else:
+        load_files(spark, root, name_files(listed), batch_id)
     return landing_counts(spark, root, tables)
 
 

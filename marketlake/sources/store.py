@@ -1,18 +1,17 @@
 """Storage layout of raw and derived tables under one root folder.
 
 ``<root>/raw/<table>``        raw rows, Parquet, partitioned by ``_batch_id``
-``<root>/landed/<table>``     raw rows written by the streaming ingest (file sink)
-``<root>/analytics/<table>``  derived tables, partitioned by a layout column
-``<root>/_staging/<table>``   the partitions an incremental refresh is replacing
-``<root>/_log/refresh_history``  the append-only refresh log
+``<root>/analytics/<table>``  derived tables, a folder for each part of a version
+``<root>/_files``             the landing files that raw rows came from
+``<root>/_log``               the refresh log, which names current versions, and the status table
+``<root>/_work``              what a refresh works out once and reads again
 
 Rows refused on load are kept in the raw table too, flagged by ``_rejected``
 (their text fields), and every read of raw rows leaves them out.
 
 Raw tables are append-only. Every write of new rows carries a batch id; a
 replayed batch overwrites its own partition (dynamic partition overwrite), so
-it is stored once. Derived tables are partitioned so that a refresh rewrites
-only the partitions its changes touch.
+it is stored once.
 """
 
 from __future__ import annotations
@@ -33,22 +32,10 @@ def raw_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/raw/{table}"
 
 
-def landed_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/landed/{table}"
-
-
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/analytics/{table}"
 
 
-def staging_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/_staging/{table}"
-
-
-def staging_mark_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/_staging/{table}_complete"
-
-
 def stored_raw_schema(table: str) -> T.StructType:
     """Declared columns plus the source file, the text of a rejected row and the batch id."""
     fields = list(RAW_SCHEMAS[table].fields)
@@ -111,22 +98,13 @@ def read_raw(spark: SparkSession, root: str, table: str, after: int | None = Non
              include_rejected: bool = False) -> DataFrame:
     """Raw ``table`` with batch ids in ``(after, upto]``; all batches when both are None.
 
-    Rows from batch loads and from the streaming ingest are read together.
     The batch filter prunes whole partitions. Rejected rows are left out
     unless ``include_rejected``, which also keeps the bookkeeping columns.
     """
     schema = stored_raw_schema(table)
-    parts = []
-    for path in (raw_path(root, table), landed_path(root, table)):
-        df = try_read(spark, path, schema)
-        if df is not None:
-            parts.append(df)
-    if not parts:
+    df = try_read(spark, raw_path(root, table), schema)
+    if df is None:
         df = spark.createDataFrame([], schema)
-    else:
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
     if after is not None:
         df = df.where(F.col(BATCH) > F.lit(after))
     if upto is not None:
@@ -153,10 +131,9 @@ def latest_batch(spark: SparkSession, root: str) -> int | None:
     """
     parts = []
     for table in RAW_SCHEMAS:
-        for path in (raw_path(root, table), landed_path(root, table)):
-            df = try_read(spark, path, stored_raw_schema(table))
-            if df is not None:
-                parts.append(df.select(BATCH))
+        df = try_read(spark, raw_path(root, table), stored_raw_schema(table))
+        if df is not None:
+            parts.append(df.select(BATCH))
     if not parts:
         return None
     df = parts[0]
@@ -166,7 +143,7 @@ def latest_batch(spark: SparkSession, root: str) -> int | None:
     return None if value is None else int(value)
 
 
-def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
+def balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     """Rows grouped by output partition into tasks of a sensible size.
 
     The ``rebalance`` hint lets adaptive execution co-locate each partition
@@ -176,22 +153,6 @@ def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
 
 
-def write_table(df: DataFrame, root: str, table: str, partition_by: str | None) -> None:
-    """Replace a whole derived table."""
-    writer = _balanced(df, partition_by).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(table_path(root, table))
-
-
-def overwrite_partitions(df: DataFrame, root: str, table: str, partition_by: str) -> None:
-    """Replace only the partitions of a derived table that ``df`` has rows for."""
-    (_balanced(df, partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by).parquet(table_path(root, table)))
-
-
 def materialize(df: DataFrame, path: str, partition_by: str | None = None,
                 empty: bool = False) -> DataFrame:
     """Create or replace a stored table at ``path`` and scan it back.
@@ -200,14 +161,9 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None,
     has not been filled yet. The returned frame reads the stored files, so
     its lineage starts there.
     """
-    rows = df.limit(0) if empty else _balanced(df, partition_by)
+    rows = df.limit(0) if empty else balanced(df, partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def read_table(spark: SparkSession, root: str, table: str,
-               schema: T.StructType | None = None) -> DataFrame | None:
-    return try_read(spark, table_path(root, table), schema)

@@ -1,83 +1,68 @@
 """Continuous ingestion of CSV landing folders with Structured Streaming.
 
-Each landing folder is read as a file stream with the load format of
-``marketlake.sources.landing``: text rows are typed, NULL tokens applied and
-bad rows flagged, then appended to ``<root>/landed/<table>`` by a Parquet file
-sink. The stream's checkpoint records which files were taken, so every file
-is loaded once across stops and restarts, and the file sink's commit log
-makes a micro-batch visible whole or not at all.
-
-Rows of one ingest run carry one batch id, so the refresh that follows sees
-them as one new raw batch. No watermark is used: rows arriving late (a
-review months after its order) are kept, never dropped.
+One stream watches all landing folders and writes down the files that arrive;
+its checkpoint remembers them across stops and restarts. It lists files without
+opening them. The files are then loaded by the same code and against the same
+register as a bulk load, so that a stream can take over folders that were loaded
+in bulk before: each file counts once, whichever way it came.
+
+Files count as new by name alone, however old they are when they arrive. Rows
+that arrive late (a review months after its order) are kept, never dropped.
 """
 
 from __future__ import annotations
 
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.schemas import LANDING_FOLDERS, RAW_SCHEMAS, RAW_TABLES
+from marketlake.schemas import RAW_TABLES
 from marketlake.sources import landing, store
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ARRIVALS_SCHEMA = f"path string, tbl string, {store.SOURCE_FILE} string"
+
+
+def arrivals_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_arrivals/files"
+
+
+def start_watching(spark: SparkSession, landing_root: str, root: str, interval: str | None = None) -> StreamingQuery:
+    """Start the stream that writes down new landing files.
+
+    It ends once all present files are written down, or looks again every ``interval``.
+    """
+    listed = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFileAge", "36500d")
+              .load(landing.landing_glob(landing_root)))
+    writer = landing.name_files(listed).writeStream.format("parquet").option(
+        "checkpointLocation", f"{root.rstrip('/')}/_arrivals/checkpoint")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start(arrivals_path(root))
+
+
+def load_arrived(spark: SparkSession, root: str) -> int | None:
+    """Load the files that the stream wrote down and nobody has loaded yet; returns their batch."""
+    arrived = store.try_read(spark, arrivals_path(root), ARRIVALS_SCHEMA)
+    return None if arrived is None else landing.load_files(spark, root, arrived)
+
 
-def checkpoint_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/_checkpoints/ingest/{table}"
-
-
-def start_table_stream(spark: SparkSession, landing_root: str, root: str, table: str,
-                       batch_id: int, available_now: bool = True,
-                       interval: str | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream that appends one landing folder's new files to its raw table."""
-    folder = f"{landing_root.rstrip('/')}/{LANDING_FOLDERS[table]}"
-    # Files count as new by name alone, however old they are when they arrive.
-    reader = (spark.readStream.schema(landing.text_schema(table))
-              .options(**landing.csv_options()).option("maxFileAge", "36500d"))
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    text = reader.csv(folder)
-    cols = [f.name for f in RAW_SCHEMAS[table].fields]
-    text = text.select(*cols, landing.CORRUPT,
-                       F.col("_metadata.file_path").alias(store.SOURCE_FILE))
-    rows = store.stored_rows(landing.parse_landing(text, table), table, batch_id)
-    writer = (rows.writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint_path(root, table))
-              .partitionBy(store.BATCH)
-              .outputMode("append"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval is not None:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start(store.landed_path(root, table))
-
-
-def ingest_available(spark: SparkSession, landing_root: str, root: str,
-                     tables: tuple[str, ...] = RAW_TABLES) -> int:
-    """Take every landing file not yet taken, for all tables; returns the batch id used.
-
-    Runs each table's stream with ``availableNow`` and waits for it, so it
-    can be called on a schedule. A folder that does not exist yet is skipped.
+def ingest_available(spark: SparkSession, landing_root: str, root: str) -> int | None:
+    """Take every landing file not yet taken, for all tables; returns the batch, if any.
+
+    It can be called on a schedule. Folders may be missing at first.
     """
-    latest = store.latest_batch(spark, root)
-    batch_id = 0 if latest is None else latest + 1
-    queries = []
-    for table in tables:
-        try:
-            queries.append(start_table_stream(spark, landing_root, root, table, batch_id))
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"ingest stream {q.name or q.id} failed: {q.exception()}")
-    return batch_id
-
-
-def ingest_counts(spark: SparkSession, root: str):
+    try:
+        query = start_watching(spark, landing_root, root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"the stream of landing files failed: {query.exception()}")
+    return load_arrived(spark, root)
+
+
+def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per landing folder: rows ingested from files and rows rejected."""
-    return landing.landing_counts(spark, root)
+    return landing.landing_counts(spark, root, RAW_TABLES)

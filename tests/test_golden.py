@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from golden import DAILY, LATE_ROWS, PRODUCT, ROWS, frames, one_row
 from marketlake.operators import gold, silver
-from marketlake.plans import incremental, pipeline, refresh_log
+from marketlake.plans import incremental, pipeline, refresh_log, versions
 from marketlake.schemas import DERIVED_TABLES
 from marketlake.sources import store
 
@@ -70,15 +70,15 @@ def test_late_rows_refresh_incrementally(spark, scratch):
         assert log["order_fact"]["refresh_action"] == "INCREMENTAL"
         want = _build_all(frames(spark, rows))
         for name in DERIVED_TABLES:
-            got = incremental.read_derived(spark, root, name)
+            got = versions.read_derived(spark, root, name)
             assert _same(got, want[name].select(*got.columns)), (table, name)
 
     daily = {(r["order_date"], r["customer_state"]): r
-             for r in incremental.read_derived(spark, root, "daily_sales_metrics").collect()}
+             for r in versions.read_derived(spark, root, "daily_sales_metrics").collect()}
     assert daily[(dt.date(2018, 1, 6), None)]["avg_review_score"] == D("4.00")
     assert daily[(dt.date(2018, 1, 1), "SP")]["total_revenue"] == D("139.02")
     assert daily[(dt.date(2018, 1, 2), "SP")]["delivered_orders"] == 0
-    product = incremental.read_derived(spark, root, "product_performance_metrics")
+    product = versions.read_derived(spark, root, "product_performance_metrics")
     keys = {(r["product_id"], r["category_english"]) for r in product.collect()}
     assert ("p9", "books") in keys and ("p9", None) not in keys
 
@@ -108,7 +108,7 @@ def test_full_products_rebuild_matches_incremental(spark, scratch):
     rows = {t: list(v) for t, v in ROWS.items()}
     rows["products"] = rows["products"] + [LATE_ROWS[1][1]]
     want = _build_all(frames(spark, rows))["product_performance_metrics"]
-    got = incremental.read_derived(spark, scratch, "product_performance_metrics")
+    got = versions.read_derived(spark, scratch, "product_performance_metrics")
     assert _same(got, want)
 
 
@@ -134,7 +134,7 @@ def test_a_stopped_refresh_completes_on_the_next_run(spark, scratch, monkeypatch
     rows[table] = rows[table] + [row]
     want = _build_all(frames(spark, rows))
     for name in DERIVED_TABLES:
-        got = incremental.read_derived(spark, scratch, name)
+        got = versions.read_derived(spark, scratch, name)
         assert _same(got, want[name].select(*got.columns)), name
     errors = refresh_log.history(spark, scratch).where("state = 'FAILED'").collect()
     assert len(errors) == 1 and "executor lost" in errors[0]["error_message"]

@@ -6,7 +6,7 @@ import os
 
 from golden import LATE_ROWS, ROWS, frames
 from marketlake.operators import gold, silver
-from marketlake.plans import incremental
+from marketlake.plans import versions
 from marketlake.schemas import DERIVED_TABLES, LANDING_FOLDERS, RAW_SCHEMAS
 from marketlake.streaming.ingest import ingest_available, ingest_counts
 from marketlake.streaming.refresh import refresh_cycle
@@ -54,7 +54,7 @@ def test_files_arriving_over_time_end_equal_to_a_full_build(spark, scratch):
         rows[table].append(row)
     want = _build_all(frames(spark, rows))
     for name in DERIVED_TABLES:
-        got = incremental.read_derived(spark, root, name)
+        got = versions.read_derived(spark, root, name)
         w = want[name].select(*got.columns)
         assert got.exceptAll(w).count() == 0 and w.exceptAll(got).count() == 0, name
 
