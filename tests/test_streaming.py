@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from golden import LATE_ROWS, ROWS, frames
 from marketlake.operators import gold, silver
 from marketlake.plans import versions
@@ -92,3 +94,42 @@ def test_old_files_are_loaded_once_however_late_they_arrive(spark, scratch):
     os.utime(f"{landing}/{LANDING_FOLDERS['customers']}/old.csv")
     ingest_available(spark, landing, root)
     assert store.read_raw(spark, root, "customers").count() == 2
+
+
+def test_a_stream_takes_over_a_folder_that_was_loaded_in_bulk(spark, scratch):
+    from marketlake.sources import store
+    from marketlake.sources.landing import load_raw_landing
+    landing, root = f"{scratch}/landing", f"{scratch}/store"
+    _land(landing, "customers", "bulk", ROWS["customers"][:2])
+    load_raw_landing(spark, landing, root)
+    assert ingest_available(spark, landing, root) is None
+    _land(landing, "customers", "new", ROWS["customers"][2:])
+    os.utime(f"{landing}/customers/bulk.csv")
+    assert ingest_available(spark, landing, root) == 1
+    load_raw_landing(spark, landing, root)
+    got = [r.customer_id for r in store.read_raw(spark, root, "customers").collect()]
+    assert sorted(got) == sorted(r[0] for r in ROWS["customers"])
+
+
+def test_files_of_a_load_that_stopped_before_registering_them_count_once(spark, scratch, monkeypatch):
+    from marketlake.sources import landing as loader
+    from marketlake.sources import store
+    landing, root = f"{scratch}/landing", f"{scratch}/store"
+    _land(landing, "customers", "a", ROWS["customers"][:1])
+    _land(landing, "sellers", "a", ROWS["sellers"])
+    append = store.append_raw_batch
+
+    def stop(df, root, table, batch):
+        if table == "sellers":
+            raise RuntimeError("stopped")
+        append(df, root, table, batch)
+
+    monkeypatch.setattr(store, "append_raw_batch", stop)
+    with pytest.raises(RuntimeError):
+        loader.load_raw_landing(spark, landing, root)
+    monkeypatch.undo()
+    for _ in range(2):
+        _land(landing, "customers", "b", ROWS["customers"][1:])
+        ingest_available(spark, landing, root)
+    assert store.read_raw(spark, root, "customers").count() == len(ROWS["customers"])
+    assert store.read_raw(spark, root, "sellers").count() == len(ROWS["sellers"])
