@@ -18,9 +18,11 @@ and then earliest word, is kept; every other place that holds it is removed.
 Anchors and path or window hashes must agree together, and both describe the
 same words, so that unrelated passages are not confused.
 
-Paths cross the network once, by anchor. Tasks first settle the copies among
-the texts they hold and send each path once, so that a passage in a third of
-all documents does not gather in one task.
+Paths cross the network by anchor, with their coordinates but without their
+windows. Those are worked out afterwards, at their source, for the few paths that
+branch. Tasks first settle the copies among the texts they hold and send each
+path once, so that a passage in a third of all documents does not gather in one
+task.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.frames import with_fields, without
+from marketlake.llm.frames import stored, with_fields, without
 from marketlake.llm.words import SPACED, Chunk, anchors, mix, signed, window_hashes, word_chunks
 
 GRAM = 4
@@ -57,9 +59,9 @@ def _paths(chunk: Chunk, window: int) -> tuple[np.ndarray, ...] | None:
 def _path_batch(ids: pa.Array, held: list[tuple[np.ndarray, ...]], window: int) -> pa.RecordBatch:
     """Rows for the paths of some texts; a path that these texts repeat is settled here.
 
-    A settled copy has no windows and an anchor of its own.
+    A settled copy has an anchor of its own.
     """
-    anchor, whole, row, start, sizes, windows = map(np.concatenate, zip(*held, strict=True))
+    anchor, whole, row, start, sizes = map(np.concatenate, zip(*held, strict=True))
     rank = pc.rank(ids, "ascending", tiebreaker="dense").to_numpy()[row]
     order = np.lexsort((start, rank, whole))
     same = np.diff(whole[order].view(np.int64), prepend=~whole[order[:1]].view(np.int64)) == 0
@@ -67,7 +69,6 @@ def _path_batch(ids: pa.Array, held: list[tuple[np.ndarray, ...]], window: int)
     again = np.zeros(len(order), dtype=bool)
     again[order] = same & ((rank[order] != rank[order][lead]) | (start[order] != start[order][lead]))
     anchor = np.where(again, mix(whole + mix(row.astype(np.uint64) << np.uint64(32) | start.astype(np.uint64))), anchor)
-    offsets = np.append(0, np.cumsum(np.where(again, 0, sizes))).astype(np.int32)
     return pa.RecordBatch.from_arrays(
         [
             signed(anchor),
@@ -75,9 +76,9 @@ def _path_batch(ids: pa.Array, held: list[tuple[np.ndarray, ...]], window: int)
             ids.take(pa.array(row)),
             pa.array(start.astype(np.int32)),
             pa.array((sizes + (window - 1)).astype(np.int32)),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows[~np.repeat(again, sizes)])),
+            pa.array(again),
         ],
-        names=["anchor", "path", "doc_id", "start", "n_words", "windows"],
+        names=["anchor", "path", "doc_id", "start", "n_words", "settled"],
     )
 
 
@@ -87,7 +88,7 @@ def _path_rows(window: int):
             held, words = [], 0
             for chunk in word_chunks(batch.column(1), SPACED):
                 if (found := _paths(chunk, window)) is not None:
-                    held.append(found)
+                    held.append(found[:5])
                     words += len(chunk.hashes)
                 if held and words >= HELD_WORDS:
                     yield _path_batch(batch.column(0), held, window)
@@ -98,6 +99,28 @@ def _path_rows(window: int):
     return rows
 
 
+def _opened_rows(window: int):
+    """The windows of the paths that begin at the listed words, one row per path."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch.column(2)
+            wanted = np.repeat(np.arange(len(listed)), listed.value_lengths()) << 32 | listed.flatten().to_numpy()
+            for chunk in word_chunks(batch.column(1), SPACED):
+                if (found := _paths(chunk, window)) is None:
+                    continue
+                anchor, _, row, start, sizes, windows = found
+                open_ = np.isin(row << 32 | start, wanted)
+                offsets = np.append(0, np.cumsum(sizes[open_])).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [signed(anchor[open_]), batch.column(0).take(pa.array(row[open_])), pa.array(start[open_].astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows[np.repeat(open_, sizes)]))],
+                    names=["anchor", "doc_id", "start", "windows"],
+                )
+
+    return rows
+
+
 def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     """Where windows stand that also start earlier in the corpus.
 
@@ -107,29 +130,33 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     kind = texts.schema["doc_id"].dataType.simpleString()
     paths = texts.mapInArrow(
-        _path_rows(window), f"anchor long, path long, doc_id {kind}, start int, n_words int, windows array<long>"
+        _path_rows(window), f"anchor long, path long, doc_id {kind}, start int, n_words int, settled boolean"
     ).repartition("anchor")
     through = Window.partitionBy("anchor")
-    settled = F.size("windows") == 0
-    repeated = (
+    place = F.struct("doc_id", "start")
+    repeated = stored(
         paths.withColumn("compact", F.min("path").over(through) == F.max("path").over(through))
+        .withColumn("earliest", F.min(place).over(through))
         .withColumn("n", F.count("*").over(through))
-        .where((F.col("n") > 1) | settled)
+        .where("n > 1 OR settled")
+        .select("doc_id", "start", "n_words", "settled", "compact", (place == F.col("earliest")).alias("first"))
     )
-    spans = repeated.select(
-        "anchor", settled.alias("settled"), "doc_id", "start",
-        F.when(F.col("compact"), F.col("n_words")).otherwise(window).alias("n_words"),
-        F.posexplode(F.when(F.col("compact"), F.array("path")).otherwise(F.col("windows"))).alias("step", "span"),
-    ).select("anchor", "span", "settled", F.struct("doc_id", (F.col("start") + F.col("step")).alias("start")).alias("place"), "n_words")
-    return (
+    # Settled copies are alone at their anchors; all others of a compact path but the first go.
+    whole = repeated.where("settled OR compact AND NOT first").select("doc_id", "start", "n_words")
+    branching = repeated.where("NOT compact").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    opened = texts.join(branching, "doc_id").select("doc_id", "text", "starts").mapInArrow(
+        _opened_rows(window), f"anchor long, doc_id {kind}, start int, windows array<long>"
+    ).repartition("anchor")
+    spans = opened.select("anchor", "doc_id", "start", F.posexplode("windows").alias("step", "span")).select(
+        "anchor", "span", F.struct("doc_id", (F.col("start") + F.col("step")).alias("start")).alias("place"))
+    single = (
         spans.withColumn("earliest", F.min("place").over(Window.partitionBy("anchor", "span")))
-        .where("settled OR place != earliest")
-        .groupBy("place.doc_id")
-        .agg(F.collect_list(F.struct("place.start", "n_words")).alias("places"))
+        .where("place != earliest").select("place.doc_id", "place.start", F.lit(window).alias("n_words"))
     )
+    return whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
 
 
-def _cut(text_at: int):
+def _cut(names: list[str], text_at: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
@@ -147,7 +174,7 @@ def _cut(text_at: int):
                 kept.append(b" ".join(words))
             more = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *more], names=[*batch.schema.names[:-1], "n_words", "n_removed", "kept_text"]
+                [*batch.columns[:-1], *more], names=[*names, "n_words", "n_removed", "kept_text"]
             )
 
     return cut
@@ -168,6 +195,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     copies of a row are treated alike, and neither is removed for the other.
     """
     docs = without(docs, "n_words", "n_removed", "kept_text")
-    joined = docs.join(repeated_places(docs, window), "doc_id", "left").select(*docs.columns, "places")
+    names = docs.columns
+    plain = docs.toDF(*(f"c{i}" for i in range(len(names))))  # any names are fine in the join
+    own = f"c{names.index('doc_id')}"
+    joined = plain.join(repeated_places(docs, window).withColumnRenamed("doc_id", own), own, "left").select(*plain.columns, "places")
     schema = with_fields(docs.schema, n_words="long", n_removed="long", kept_text="string")
-    return joined.mapInArrow(_cut(docs.columns.index("text")), schema)
+    return joined.mapInArrow(_cut(names, names.index("text")), schema)

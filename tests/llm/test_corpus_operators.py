@@ -246,3 +246,11 @@ def test_pipeline(spark):
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.columns == [*docs.columns, "copy"]
     assert 0 < mixed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_repeated_spans_with_any_columns_and_no_rows(spark, docs):
+    more = docs.select("*", F.lit(1).alias("places"), F.lit(2).alias("a.b"), F.lit("x").alias("N_words"))
+    cut = repeated_spans.remove_repeated_spans(more)
+    assert cut.columns == [*docs.columns, "places", "a.b", "n_words", "n_removed", "kept_text"]
+    assert cut.select("doc_id", "n_removed").exceptAll(repeated_spans.remove_repeated_spans(docs).select("doc_id", "n_removed")).isEmpty()
+    assert repeated_spans.remove_repeated_spans(docs.limit(0)).isEmpty()
