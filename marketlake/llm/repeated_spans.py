@@ -27,6 +27,7 @@ task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,12 +157,24 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     return whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
 
 
-def _cut(names: list[str], text_at: int):
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
+def _without_words(text: bytes, keep: np.ndarray) -> bytes:
+    """The text without some of its words and the white space behind them; all else stays as it is."""
+    begins = np.array([m.start() for m in _WORD.finditer(text)] + [len(text)])
+    edges = np.flatnonzero(np.diff(keep.astype(np.int8), prepend=1, append=1))
+    bounds = [0, *begins[edges].tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
+
+
+def _cut(names: list[str], text_at: int, layout: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
             for text, places in zip(batch.column(text_at), batch.column(batch.num_columns - 1), strict=True):
-                words = text.as_buffer().to_pybytes().split() if text.is_valid else []
+                whole = text.as_buffer().to_pybytes() if text.is_valid else b""
+                words = whole.split()
                 counts.append(len(words))
                 if places.is_valid:
                     pairs = places.values.flatten()
@@ -169,9 +182,12 @@ def _cut(names: list[str], text_at: int):
                     begins, sizes = (np.asarray(p) for p in pairs)
                     np.add.at(edges, np.minimum(begins, len(words)), 1)
                     np.add.at(edges, np.minimum(begins + sizes, len(words)), -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+                    keep = np.cumsum(edges[:-1]) == 0
+                    words = [words[i] for i in np.flatnonzero(keep)]
+                    if layout:
+                        whole = _without_words(whole, keep)
                 removed.append(counts[-1] - len(words))
-                kept.append(b" ".join(words))
+                kept.append(whole if layout else b" ".join(words))
             more = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], *more], names=[*names, "n_words", "n_removed", "kept_text"]
@@ -180,14 +196,15 @@ def _cut(names: list[str], text_at: int):
     return cut
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, window: int = 20, layout: bool = False) -> DataFrame:
     """Cut every word that lies in a window of ``window`` words seen earlier.
 
     Words are runs of characters other than ASCII white space. Windows are
     judged on the texts as given, so that the result does not depend on the
     order of removal. All columns stay, and these are added (columns of the
     same names are replaced): ``n_words``, ``n_removed`` and ``kept_text``, the
-    kept words joined by one space.
+    kept words joined by one space. With ``layout`` it is the text itself without
+    the removed words, so that lines and indents stay. Long texts are judged whole.
 
     Null and empty texts have no words. Texts shorter than the window stay
     whole, and so do rows without a ``doc_id``, which take no part in the
@@ -200,4 +217,4 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     own = f"c{names.index('doc_id')}"
     joined = plain.join(repeated_places(docs, window).withColumnRenamed("doc_id", own), own, "left").select(*plain.columns, "places")
     schema = with_fields(docs.schema, n_words="long", n_removed="long", kept_text="string")
-    return joined.mapInArrow(_cut(names, names.index("text")), schema)
+    return joined.mapInArrow(_cut(names, names.index("text"), layout), schema)
