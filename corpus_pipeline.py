@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 from marketlake.llm import contamination, language, mixing, repeated_spans, similar_documents
 from marketlake.llm.frames import shared_folder
 
-#: Four languages by chance alone give a score of a quarter; less than this tells nothing.
-LEAST_SCORE = 0.3
+#: A score must lie this far above chance, on the way to certainty, to tell anything.
+ABOVE_CHANCE = 1 / 15
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language can be told; learned from the labelled ones."""
+    """Keep documents whose language can be told; learned from the labelled ones.
+
+    Documents without text go. With fewer known languages chance alone gives
+    higher scores, so the limit follows their number.
+    """
     model = language.fit_language_model(docs)
+    chance = 1 / max(1, len(model.languages))
+    least = chance + (1 - chance) * ABOVE_CHANCE
     found = language.identify_languages(docs, model)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least)).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +37,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur earlier; documents of which nothing is left go."""
-    cut = repeated_spans.remove_repeated_spans(docs)
+    """Cut passages that occur earlier; documents of which nothing is left go.
+
+    Lines and indents of what is left stay. Documents without text stay too.
+    """
+    cut = repeated_spans.remove_repeated_spans(docs, layout=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     kept = cut.where("n_removed < n_words OR n_words = 0").withColumn("text", text)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
