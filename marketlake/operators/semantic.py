@@ -10,6 +10,7 @@ to the question catalogue (``ask``).
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -149,57 +150,84 @@ def slice_metrics(tables: dict[str, DataFrame], alias: str,
     return out
 
 
-def _number(text: str, phrase: str, default: float) -> float:
-    """The number at ``#`` in a phrase of the text, such as ``top #``."""
-    m = re.search(phrase.replace("#", r"(\d+(?:\.\d+)?)"), text)
-    return float(m.group(1)) if m else default
+@dataclass(frozen=True)
+class Answer:
+    """A catalogue answer and the words it takes.
+
+    A question must hold all words of ``needs`` and no others than those,
+    ``knows`` and ``FILLERS``. ``number`` is where the answer takes a number;
+    ``default`` stands in for it.
+    """
+    needs: str
+    knows: str
+    run: Callable[[dict[str, DataFrame], float | None], DataFrame]
+    number: str | None = None
+    default: float | None = None
+
+
+#: Words that ask, but say nothing about what is asked for.
+FILLERS = frozenset("what which how show me compare s is are the a an of for by with at least more than have has in to and "
+                    "over past last vs where per across our please".split())
+
+
+def _newest_date(tables: dict[str, DataFrame]):
+    return tables["daily_sales_metrics"].agg(F.max("order_date")).first()[0]
+
+
+def _weekends(tables: dict[str, DataFrame], months: float | None) -> DataFrame:
+    """All dates, or the last months counted back from the newest order date."""
+    daily = tables["daily_sales_metrics"]
+    return questions.weekend_vs_weekday(daily, _newest_date(tables), int(months)) if months else questions.weekend_vs_weekday(daily)
+
+
+CATALOGUE = (
+    Answer("category revenue", "top best highest most total product",
+           lambda t, n: reports.top_categories(t["product_performance_metrics"], int(n)), "top #", 10),
+    Answer("seller revenue", "top best highest most total satisfaction rate alongside",
+           lambda t, n: questions.top_sellers_by_revenue(t["product_performance_metrics"], int(n)), "top #", 10),
+    Answer("state revenue", "top best highest most total customer",
+           lambda t, n: reports.revenue_by_state(t["daily_sales_metrics"], int(n)), "top #", 10),
+    Answer("seller satisfaction", "top best highest rate review",
+           lambda t, n: questions.top_sellers_by_satisfaction(t["product_performance_metrics"], int(n)), r"#\+? review", 50),
+    Answer("weekend order", "weekday volume month", _weekends, "# month"),
+    Answer("category delay", "worst longest highest average delivery product",
+           lambda t, n: questions.category_delivery_delays(t["order_fact"])),
+    Answer("state delay", "worst longest highest average delivery customer",
+           lambda t, n: questions.state_delivery_delays(t["order_fact"])),
+    Answer("state freight ratio", "highest price item customer",
+           lambda t, n: questions.freight_ratio_by_state(t["order_fact"])),
+    Answer("category freight price", "item product percent",
+           lambda t, n: questions.categories_over_freight_ratio(t["product_performance_metrics"], n / 100), "# ?(?:%|percent)", 20),
+    Answer("payment month revenue", "type trend breakdown",
+           lambda t, n: questions.monthly_revenue_by_payment(t["order_fact"])),
+    Answer("payment type high value order", "most common",
+           lambda t, n: questions.high_value_payment_types(t["order_fact"])),
+    Answer("review score state", "average customer", lambda t, n: questions.review_score_by_state(t["order_fact"])),
+    Answer("month revenue", "trend total", lambda t, n: reports.monthly_revenue(t["daily_sales_metrics"])),
+    Answer("daily revenue", "trend day",
+           lambda t, n: questions.daily_revenue_trend(t["daily_sales_metrics"], _newest_date(t), int(n)), "# day", 30),
+)
+
+
+def _words(text: str) -> set[str]:
+    """The words of a text in the singular, and its numbers."""
+    words = re.findall(r"[a-z]+|\d[\d.,]*", text.lower().replace("monthly", "month"))
+    return {re.sub(r"(?<=..)s$", "", re.sub("ies$", "y", w)) for w in words}
 
 
 def ask(tables: dict[str, DataFrame], question: str) -> DataFrame:
     """Answer a plain-English business question from the question catalogue.
 
-    The question is matched by keywords to one catalogue answer; numbers in
-    it (top n, at least n reviews, n percent) become the answer's parameters.
-    A question the catalogue does not cover raises ``ValueError``.
+    An answer is given only if it accounts for every word and number of the
+    question: numbers (top n, at least n reviews, n percent) become its
+    parameters. Any other question raises ``ValueError`` and is not answered by
+    something similar.
     """
-    q = question.lower()
-    if re.search(r"\b(lowest|fewest|smallest|bottom|(19|20)\d\d)\b", q):
-        raise ValueError(f"the catalogue has neither lowest values nor single years: {question!r}")
-    daily = tables["daily_sales_metrics"]
-    product = tables["product_performance_metrics"]
-    fact = tables["order_fact"]
-    if "categor" in q and "revenue" in q:
-        return reports.top_categories(product, int(_number(q, "top #", 10)))
-    if "seller" in q and "revenue" in q:
-        return questions.top_sellers_by_revenue(product, int(_number(q, "top #", 10)))
-    if "seller" in q and "satisfaction" in q:
-        return questions.top_sellers_by_satisfaction(product, int(_number(q, r"#\+? reviews", 50)))
-    if "weekend" in q:
-        if "month" in q:
-            # "over the last n months": counted back from the newest order date.
-            latest = daily.agg(F.max("order_date")).first()[0]
-            return questions.weekend_vs_weekday(daily, latest, int(_number(q, "# months", 3)))
-        return questions.weekend_vs_weekday(daily)
-    if "delay" in q and "categor" in q:
-        return questions.category_delivery_delays(fact)
-    if "delay" in q:
-        return questions.state_delivery_delays(fact)
-    if "freight" in q and "state" in q:
-        return questions.freight_ratio_by_state(fact)
-    if "freight" in q:
-        pct = _number(q, "# ?(?:%|percent)", 20.0)
-        return questions.categories_over_freight_ratio(product, pct / 100)
-    if "payment" in q and "month" in q:
-        return questions.monthly_revenue_by_payment(fact)
-    if "payment" in q:
-        return questions.high_value_payment_types(fact)
-    if "review" in q and "state" in q:
-        return questions.review_score_by_state(fact)
-    if "month" in q:
-        return reports.monthly_revenue(daily)
-    if "daily" in q or "trend" in q:
-        latest = daily.agg(F.max("order_date")).first()[0]
-        return questions.daily_revenue_trend(daily, latest, int(_number(q, "# days", 30)))
-    if "state" in q and "revenue" in q:
-        return reports.revenue_by_state(daily, int(_number(q, "top #", 10)))
-    raise ValueError(f"no catalogue answer matches {question!r}")
+    for answer in CATALOGUE:
+        number, rest = answer.default, question.lower()
+        if answer.number and (found := re.search(answer.number.replace("#", r"(\d+(?:\.\d+)?)"), rest)):
+            number, rest = float(found.group(1)), rest.replace(found.group(1), " ", 1)
+        words, needs = _words(rest), set(answer.needs.split())
+        if needs <= words <= needs | set(answer.knows.split()) | FILLERS:
+            return answer.run(tables, number)
+    raise ValueError(f"no catalogue answer covers all of {question!r}")

@@ -94,6 +94,34 @@ def test_ask_rejects_what_the_catalogue_lacks(tables, question):
         semantic.ask(tables, question)
 
 
+def test_ask_answers_each_question_of_the_analysts(tables):
+    product, daily, fact = (tables[t] for t in ("product_performance_metrics", "daily_sales_metrics", "order_fact"))
+    latest = daily.agg(F.max("order_date")).first()[0]
+    for question, want in {
+        "Show me daily revenue trends for the past 7 days": questions.daily_revenue_trend(daily, latest, 7),
+        "Which customer states have the worst average delivery delays?": questions.state_delivery_delays(fact),
+        "Which sellers have the highest satisfaction rate with at least 5 reviews?": questions.top_sellers_by_satisfaction(product, 5),
+        "What payment types are most common for high-value orders?": questions.high_value_payment_types(fact),
+        "Which product categories have the worst average delivery delays?": questions.category_delivery_delays(fact),
+        "Top 3 sellers by total revenue - show satisfaction rate alongside": questions.top_sellers_by_revenue(product, 3),
+        "What's the average review score by customer state?": questions.review_score_by_state(fact),
+        "Which states have the highest freight-to-price ratios?": questions.freight_ratio_by_state(fact),
+        "Show me revenue trend by month with a breakdown by payment type": questions.monthly_revenue_by_payment(fact),
+        "Monthly revenue": reports.monthly_revenue(daily),
+    }.items():
+        assert _same(semantic.ask(tables, question), want), question
+
+
+@pytest.mark.parametrize("question", [
+    "Which sellers have the worst delivery delay?", "How many orders were cancelled per month?",
+    "Which category has the worst revenue?", "Which states have the most customers?", "Monthly revenue of SP",
+    "Top 10 categories by revenue in the last 30 days", "Average review score by seller", "Revenue", "",
+    "Which payment types do sellers prefer?", "Top 5 product categories by revenue and delay"])
+def test_ask_gives_no_similar_answer(question):
+    with pytest.raises(ValueError):
+        semantic.ask({}, question)
+
+
 def test_related_attributes_job_columns(spark):
     df = jobs.related_attributes(spark, data_dir("sf0.001"))
     assert df.columns == ["order_id", "order_item_id", "product_id", "seller_id", "price",
