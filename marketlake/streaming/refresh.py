@@ -4,13 +4,11 @@ One cycle takes every new landing file (``ingest_available``) and then runs
 the incremental refresh of the derived tables. The freshness target is an
 upper bound on staleness: the interval between cycles plus one cycle's run
 time must stay under it (one hour for the gold tables), so the default
-interval is 15 minutes. Exact distinct counts and rounded means cannot be
-kept as streaming state, so the touched groups are recomputed from the
-stored fact table each cycle instead; the refresh log gets one row per table
-per cycle.
+interval is 15 minutes. Each cycle patches the groups that new rows touch, and
+the refresh log gets one row per table per cycle.
 
-A stop at any point is safe: the ingest streams resume from their
-checkpoints, and the refresh resumes from the batches the log records as
+A stop at any point is safe: the stream of files resumes from its
+checkpoint, and the refresh resumes from the batches the log records as
 processed.
 """
 
