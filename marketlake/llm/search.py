@@ -1,15 +1,22 @@
 """Find the documents that match keyword queries best, exactly.
 
 Documents are scored by BM25 with statistics of the whole corpus. Queries are
-whole texts, so nearly every document shares some word with each of them. Tasks
-therefore score many documents for many searches at once in single precision:
-frequent terms by a matrix product, the others by an inverted index. Documents
-that can be among the k best, rounding errors allowed for, are then scored in
-double precision. As all tasks score alike, merging their k best gives the k
-best of the corpus.
+whole texts, so nearly every document shares some word with each of them. What
+keeps the work down are bounds (block-max WAND):
+
+* Each task puts its documents into blocks of similar ones, and notes for each
+  frequent term the most that it adds to any score in the block.
+* An inverted index adds up the scores of the other terms.
+* A block whose greatest possible score for a search is below the k-th best
+  found so far is passed over; the documents of the others are scored.
+
+All of this runs for many searches at once in single precision. Documents that
+can be among the k best, rounding errors allowed for, are then scored in double
+precision. As all tasks score alike, with statistics of the whole corpus,
+merging their k best gives the k best of the corpus.
 
 Queries that ask for the same terms are one search. Searches go to the tasks in
-groups of bounded size.
+groups of bounded size, one group after the other.
 """
 
 from __future__ import annotations
@@ -17,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +36,10 @@ from marketlake.llm.frames import stored
 from marketlake.llm.words import ALPHANUMERIC, signed, word_chunks
 
 K1, B = 1.2, 0.75
-#: Terms that are scored by a matrix product; documents and searches that are scored at once.
-FREQUENT, DOCUMENTS, SEARCHES = 2048, 4096, 1024
-QUERY_TERMS = 1 << 21
+#: Terms with bounds for each block; documents and searches that are scored at once; documents of a block.
+FREQUENT, DOCUMENTS, SEARCHES, BLOCK = 512, 4096, 512, 64
+#: Scores of other terms that are added at once, terms of a group of searches, documents of a task on a large corpus.
+ADDED, QUERY_TERMS, TASK_DOCUMENTS = 1 << 20, 1 << 21, 1 << 17
 STATISTICS = "term long, n long, words long, docs long"
 
 
@@ -67,16 +76,39 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, signed(terms), pa.array(counts)], names=["query_id", "term", "count"])
 
 
+def similar_order(rows: np.ndarray, size: int) -> np.ndarray:
+    """An order of the rows in which each ``size`` neighbours are alike.
+
+    Rows are halved again and again along the direction in which they differ most.
+    """
+    done, parts = [], [np.arange(len(rows))]
+    while parts:
+        part = parts.pop()
+        if len(part) <= size:
+            done.append(part)
+            continue
+        own = rows[part]
+        own -= own.mean(axis=0)
+        direction = own[np.argmax(np.einsum("ij,ij->i", own, own))]
+        for _ in range(3):
+            direction = (own @ direction) @ own
+            direction /= np.linalg.norm(direction) + 1e-9
+        part = part[np.argsort(own @ direction, kind="stable")]
+        half = -(-len(part) // (2 * size)) * size
+        parts += [part[half:], part[:half]]
+    return np.concatenate(done) if done else np.empty(0, np.int64)
+
+
 class Shard:
     """The scored terms of some documents, of those terms that searches ask for."""
 
     def __init__(self, column: pa.Array, wanted: np.ndarray, weights: np.ndarray, place: np.ndarray, mean_words: float):
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for chunk in word_chunks(column, ALPHANUMERIC, lower=True):
-            text = np.repeat(np.arange(len(chunk.rows)), chunk.counts)
-            at = np.minimum(np.searchsorted(wanted, chunk.hashes), len(wanted) - 1)
-            hit = wanted[at] == chunk.hashes
-            terms, text, counts = _distinct(at[hit], text[hit])
+            names, text, counts = _distinct(chunk.hashes, np.repeat(np.arange(len(chunk.rows)), chunk.counts))
+            terms = np.minimum(np.searchsorted(wanted, names), len(wanted) - 1)
+            hit = wanted[terms] == names
+            terms, text, counts = terms[hit], text[hit], counts[hit]
             length = chunk.counts[text]
             scores = weights[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_words))
             order = np.argsort(text, kind="stable")
@@ -84,22 +116,41 @@ class Shard:
         self.terms, docs, self.scores = map(np.concatenate, zip(*found, strict=True))
         self.edges = np.searchsorted(docs, np.arange(len(column) + 1))
         common = place[self.terms] >= 0
-        self.common = np.zeros((len(column), FREQUENT), dtype=np.float32)
-        self.common[docs[common], place[self.terms[common]]] = self.scores[common]
+        table = np.zeros((len(column), FREQUENT), dtype=np.float32)
+        table[docs[common], place[self.terms[common]]] = self.scores[common]
+        #: Documents in the order of their blocks; columns of scores follow it.
+        self.order = similar_order(table, BLOCK)
+        self.common = table[self.order]
+        self.most = np.maximum.reduceat(self.common, np.arange(0, len(column), BLOCK), axis=0)
+        column_of = np.argsort(self.order)
         rare = np.flatnonzero(~common)
         rare = rare[np.argsort(self.terms[rare], kind="stable")]
-        self.rare_docs, self.rare_scores = docs[rare], self.scores[rare].astype(np.float32)
+        self.rare_docs, self.rare_scores = column_of[docs[rare]], self.scores[rare].astype(np.float32)
         self.rare_edges = np.searchsorted(self.terms[rare], np.arange(len(wanted) + 1))
 
-    def near_scores(self, search: np.ndarray, terms: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
-        """The scores of all documents for n searches, in single precision."""
+    def near_scores(self, search: np.ndarray, terms: np.ndarray, place: np.ndarray, floor: np.ndarray) -> np.ndarray:
+        """The scores of all documents for some searches, in single precision.
+
+        Documents of blocks that cannot reach a search's ``floor`` get less than their score.
+        """
         common = place[terms] >= 0
-        asked = np.zeros((n, FREQUENT), dtype=np.float32)
+        asked = np.zeros((len(floor), FREQUENT), dtype=np.float32)
         asked[search[common], place[terms[common]]] = 1
-        scores = asked @ self.common.T
-        begins, ends = self.rare_edges[terms[~common]], self.rare_edges[terms[~common] + 1]
-        at = _ranges(begins, ends)
-        np.add.at(scores.reshape(-1), np.repeat(search[~common] * scores.shape[1], ends - begins) + self.rare_docs[at], self.rare_scores[at])
+        scores = np.zeros((len(floor), len(self.common)), dtype=np.float32)
+        search, terms = search[~common], terms[~common]
+        begins, ends = self.rare_edges[terms], self.rare_edges[terms + 1]
+        added = np.cumsum(ends - begins)
+        cuts = np.searchsorted(added, np.arange(0, added.max(initial=0), ADDED), side="right")
+        for a, b in pairwise([*cuts, len(added)]):
+            at = _ranges(begins[a:b], ends[a:b])
+            cells = np.repeat(search[a:b] * scores.shape[1], ends[a:b] - begins[a:b]) + self.rare_docs[at]
+            np.add.at(scores.reshape(-1), cells, self.rare_scores[at])
+        firsts = np.arange(0, scores.shape[1], BLOCK)
+        bounds = asked @ self.most.T + np.maximum.reduceat(scores, firsts, axis=1)
+        reach = (bounds >= floor[:, None]).T
+        for first, who in zip(firsts, reach, strict=True):
+            who = np.flatnonzero(who)
+            scores[who, first : first + BLOCK] += asked[who] @ self.common[first : first + BLOCK].T
         return scores
 
     def exact_scores(self, docs: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -115,9 +166,8 @@ def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
 
 
-def _candidates(scores: np.ndarray, least: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Searches and documents that may be among the k best, given the k-th best score so far."""
-    floor = least * (1 - slack) - 1e-8
+def _candidates(scores: np.ndarray, floor: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Searches and columns of documents that may be among the k best, given the least score that counts."""
     many = np.flatnonzero(np.count_nonzero(scores >= floor[:, None], axis=1) > 2 * k)
     if scores.shape[1] > k and len(many):
         own = np.partition(scores[many], -k, axis=1)[:, -k]
@@ -143,8 +193,10 @@ def _search(queries: tuple, mean_words: float, k: int):
             for a in range(0, len(names), SEARCHES):
                 b = min(a + SEARCHES, len(names))
                 own = terms[edges[a] : edges[b]]
-                near = shard.near_scores(np.repeat(np.arange(b - a), np.diff(edges[a : b + 1])), own, place, b - a)
-                query, docs = _candidates(near, least[a:b], slack[a:b], k)
+                floor = least[a:b] * (1 - slack[a:b]) - 1e-8
+                near = shard.near_scores(np.repeat(np.arange(b - a), np.diff(edges[a : b + 1])), own, place, floor)
+                query, docs = _candidates(near, floor, slack[a:b], k)
+                docs = shard.order[docs]
                 heads = np.flatnonzero(np.diff(query, prepend=-1))
                 for i, j in zip(heads, np.append(heads[1:], len(query)), strict=True):
                     q = a + query[i]
@@ -203,8 +255,9 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: i
     )
     searches = stored(asked.groupBy("search").agg(F.first("terms").alias("terms")).select("search", F.inline("terms")))
     groups = math.ceil(searches.count() / QUERY_TERMS)
-    # Each task returns k documents a search, so there are as many tasks as run at once, however many files there are.
-    shards = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    # Each task returns k documents a search: tasks are few, but of a bounded size.
+    shards = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, total.docs // TASK_DOCUMENTS))
+    order = Window.partitionBy("search").orderBy(F.desc("score"), "doc_id")
     found = []
     for group in range(groups):
         part = searches.where(F.pmod("search", F.lit(groups)) == group).orderBy("search").toArrow()
@@ -212,10 +265,9 @@ def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10, keywords: i
         names = ids.dictionary_encode()
         edges = np.searchsorted(names.indices.to_numpy(), np.arange(len(names.dictionary) + 1))
         terms, at, inverse = np.unique(part["term"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
-        block = (names.dictionary, edges, inverse, terms, part["weight"].to_numpy()[at])
-        found.append(shards.mapInArrow(_search(block, total.words / total.docs, k), result))
+        block = (names.dictionary, edges, inverse.astype(np.int32), terms, part["weight"].to_numpy()[at])
+        best = shards.mapInArrow(_search(block, total.words / total.docs, k), result)
+        found.append(stored(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)))
     if not found:
         return docs.sparkSession.createDataFrame([], f"query_id {kinds['query_id']}, rank int, doc_id {kinds['doc_id']}, score double")
-    order = Window.partitionBy("search").orderBy(F.desc("score"), "doc_id")
-    merged = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return asked.select("query_id", "search").join(merged, "search").select("query_id", "rank", "doc_id", "score")
+    return asked.select("query_id", "search").join(reduce(DataFrame.union, found), "search").select("query_id", "rank", "doc_id", "score")

@@ -6,12 +6,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import (contamination, language, licenses, main_text, mixing, repeated_spans, search, similar_documents,
                             token_counts, url_reputation)
 from marketlake.llm.components import components
+from marketlake.llm.words import ALPHANUMERIC, word_chunks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, Score double"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -165,6 +168,30 @@ def test_search_asks_for_whole_texts(spark):
     assert [r.doc_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4]
 
 
+def test_blocks_are_passed_over_only_where_they_cannot_matter(monkeypatch):
+    """Made-up texts on four topics, in many blocks: bounds must not lose any of the best."""
+    draw = random.Random(3)
+    texts = [" ".join(f"t{i % 4}w{int(draw.paretovariate(0.7)) % 3000}" for _ in range(draw.randint(1, 60))) for i in range(900)]
+    terms = [set(t.split()) for t in texts]
+    words = pa.array(sorted(set().union(*terms)))
+    hashes = np.concatenate([c.hashes for c in word_chunks(words, ALPHANUMERIC)])
+    rarity = {w.as_py(): math.log(1 + (900 - n + 0.5) / (n + 0.5)) for w in words for n in [sum(w.as_py() in t for t in terms)]}
+    order = np.argsort(hashes)
+    place = {words[int(i)].as_py(): at for at, i in enumerate(order)}
+    asked = [sorted(place[w] for w in t) for t in terms[:90]]
+    edges = np.append(0, np.cumsum([len(a) for a in asked]))
+    weights = np.array([rarity[words[int(i)].as_py()] for i in order])
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(a, a + 300)), pa.array(texts[a : a + 300])], names=["doc_id", "text"]) for a in (0, 300, 600)]
+
+    def found(block):
+        monkeypatch.setattr(search, "BLOCK", block)
+        (best,) = search._search((pa.array(range(90)), edges, np.concatenate(asked), hashes[order], weights), 30.0, 5)(iter(batches))
+        return best.to_pylist()
+
+    # A block of all documents passes over none that matters, as all are scored together.
+    assert found(16) == found(1000)
+
+
 def test_token_counts(spark):
     end = token_counts.WORD_END
     pieces = [tuple(p.encode()) for p in ("a", "b", "c", "ab", "abcab", "bca")] + [(*b"ab", end), (end,), (*b"cab", end)]
