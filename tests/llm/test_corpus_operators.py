@@ -242,6 +242,12 @@ def test_main_text(spark):
     ("<div class='sidebar'><main>Text<div class='ad'>Buy</div></main></div>", "Text"),
     ("<div class='sidebar'><article>Other</article></div><article>Text</article>", "Text"),
     ("<article><header class='entry-header header'>Head</header>Text</article>", "Head Text"),
+    ("One <a title=it's>two</a> three, don't <b>four</b> five", "One two three, don't four five"),
+    ("<p title='a > b' data-x=\"c>\">Text", "Text"),
+    ("<article><h2 class='banner'>Head</h2><p class='related'>Text</article>", "Head Text"),
+    *((f"<article>Text<div class='{name}'>Other</div></article>", "Text")
+      for name in ("comment-list", "cookie-banner", "ad-slot", "share-buttons", "site-footer", "main-nav", "post_comments")),
+    ("<div class='no-sidebar elementor-widget search-results'>Text</div>", "Text"),
     ("<article><pre>a <span class='hljs-comment'>b</span> <span class='token comment'>c</span></pre></article>", "a b c"),
 ])
 def test_class_names_of_wrappers(page, text):
@@ -249,6 +255,17 @@ def test_class_names_of_wrappers(page, text):
     assert " ".join(t for t, _, out in lines if not out) == text
 
 
+def test_main_text_of_copied_pages(spark):
+    """Made-up pages: several copies of each, with columns named like the operator's own."""
+    page = "<div>Our site</div><div>{}</div><div>All rights</div>"
+    texts = ["First"] * 4 + ["Second"] * 3 + ["Third"]
+    rows = [(i, f"http://a.b/x/{i}", page.format(t), "p", t, 1) for i, t in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, page string, shared string, `a.b` int")
+    got = main_text.extract_main_text(pages)
+    assert got.columns == [*pages.columns, "main_text"]
+    assert {(r.page_id, r.main_text) for r in got.collect()} == set(enumerate(texts))
+
+
 def test_licenses(spark):
     rows = [(1, "Some prose.\nreleased under the  MIT license\nMore."), (2, "The license was lost."), (3, None),
             (4, "x\n\nThis work is licensed under the GNU General\nPublic License, version 3.\n\ny")]
