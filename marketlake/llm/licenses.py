@@ -17,10 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketlake.llm.frames import with_fields, without
+from marketlake.llm.frames import map_batches, with_fields, without
 from marketlake.llm.words import ALPHANUMERIC, window_hashes, word_chunks
 
 #: Notices by which works state their licence: a name and its usual wording.
+#: All BSD licences begin alike; the clause on names, found besides, tells the one with three clauses.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -30,6 +31,12 @@ TEMPLATES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -64,7 +71,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     as it has itself has a Dice coefficient of at least ``least`` with it. Of
     several templates that fit the same words the best counts, and the first
     in the list among equals. Texts without a notice, null and empty texts have
-    an empty list and score 0. All columns stay; columns of these names are
+    an empty list and score 0. Texts of any length are searched whole, and repeated rows are treated alike. All columns stay; columns of these names are
     replaced.
     """
     docs = without(docs, "licenses", "license_score")
@@ -114,4 +121,4 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
             columns = [*batch.columns, pa.array([sorted(n) for n in names], pa.list_(pa.string())), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "licenses", "license_score"])
 
-    return docs.mapInArrow(scan, with_fields(docs.schema, licenses="array<string>", license_score="double"))
+    return map_batches(docs, scan, with_fields(docs.schema, licenses="array<string>", license_score="double"))

@@ -273,6 +273,15 @@ def test_licenses(spark):
     assert [r.licenses for r in got] == [["MIT"], [], [], ["GPL-3.0"]]
 
 
+def test_each_notice_names_its_own_license(spark):
+    """Made-up texts around the usual notices, the extra column's name with a dot."""
+    rows = [(i, f"Some tool.\n\n{notice}\n\nIt sorts files.", 1) for i, (_, notice) in enumerate(licenses.TEMPLATES)]
+    found = licenses.find_licenses(spark.createDataFrame([*rows, (-1, None, 1)], "doc_id long, text string, `a.b` int"))
+    assert found.columns == ["doc_id", "text", "a.b", "licenses", "license_score"]
+    assert {r.doc_id: r.licenses for r in found.collect()} == {-1: [], **{i: [name] for i, (name, _) in enumerate(licenses.TEMPLATES)}}
+    assert licenses.find_licenses(found.limit(0)).isEmpty()
+
+
 def test_licenses_amid_other_words(spark):
     comment = "/*\n * Copyright someone\n *\n * " + "\n * ".join(re.findall(r"(?:\S+\s*){1,9}", dict(licenses.TEMPLATES[3:4])["MIT"])) + "\n *\n * The software comes as it is, " + "and so on " * 30 + "\n */\nint x;"
     rows = [(1, "This tool sorts files. Released under the MIT License."), (2, comment),
