@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketlake.llm.frames import with_fields, without
+from marketlake.llm.frames import map_batches, with_fields, without
 
 WORD_END = 256
 HELD_WORDS = 1 << 19
@@ -101,7 +101,8 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[int, ...]]) -> DataFrame:
 
     Words are runs of letters, single digits and runs of signs. A word that the
     pieces cannot make up counts as one token. Null, empty and blank texts have
-    none. All columns stay; columns of these names are replaced.
+    none. Texts of any length are counted whole, and repeated rows alike. All
+    columns stay; columns of these names are replaced.
     """
     docs = without(docs, "n_words", "n_tokens")
     at = docs.columns.index("text")
@@ -118,4 +119,4 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[int, ...]]) -> DataFrame:
             columns = [*batch.columns, pa.array(words, pa.int64()), pa.array(tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "n_words", "n_tokens"])
 
-    return docs.mapInArrow(count, with_fields(docs.schema, n_words="long", n_tokens="long"))
+    return map_batches(docs, count, with_fields(docs.schema, n_words="long", n_tokens="long"))

@@ -206,9 +206,11 @@ def test_token_counts(spark):
             n += 1
         assert counter[word] == n
     assert counter["zz"] == 1
-    rows = [(1, "AB ab, z"), (2, None), (3, "")]
-    got = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), pieces).collect()
-    assert [(r.n_words, r.n_tokens) for r in got] == [(4, 4), (0, 0), (0, 0)]
+    rows = [(1, "AB ab, z", 1), (2, None, 1), (3, "", 1)]
+    got = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string, `a.b` int"), pieces)
+    assert got.columns == ["doc_id", "text", "a.b", "n_words", "n_tokens"]
+    assert [(r.n_words, r.n_tokens) for r in got.collect()] == [(4, 4), (0, 0), (0, 0)]
+    assert token_counts.count_tokens(got.limit(0), pieces).isEmpty()
 
 
 def test_url_reputation(spark):
