@@ -106,6 +106,14 @@ def test_similar_groups(docs, texts, n, percent):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_long_words_with_mirrored_letters_are_different(spark):
+    # Made up for the test: two letters follow each other by the number of ones in their place (Thue-Morse).
+    words = ["".join(pair[i.bit_count() % 2] for i in range(n)) for n in (1024, 2048, 4096) for pair in ("ab", "ba")]
+    assert len({int(h) for chunk in word_chunks(pa.array(words)) for h in chunk.hashes}) == len(words)
+    groups = similar_documents.similar_groups(spark.createDataFrame(enumerate(words), "doc_id long, text string"), n=4, percent=85)
+    assert {tuple(r) for r in groups.collect()} == {(i, 1, i) for i in range(len(words))}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (200, None)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
