@@ -276,6 +276,15 @@ def test_main_text_of_copied_pages(spark):
     assert {(r.page_id, r.main_text) for r in got.collect()} == set(enumerate(texts))
 
 
+def test_pages_with_articles_are_compared_too(spark):
+    """Made-up pages of one site, each with its article marked."""
+    page = "<div>Our site</div><article>{}</article><div>All rights</div>"
+    rows = [(i, f"http://a.b/x/{i}", page.format(text)) for i, text in enumerate(("First", "Second", "Second"))]
+    pages = spark.createDataFrame(rows, "page long, url string, html string")
+    assert {r.page: r.shared for r in main_text._site_lines(pages).collect()} == {i: [0, 2] for i in range(3)}
+    assert {r.page: r.main_text for r in main_text.extract_main_text(pages).collect()} == {0: "First", 1: "Second", 2: "Second"}
+
+
 def test_licenses(spark):
     rows = [(1, "Some prose.\nreleased under the  MIT license\nMore."), (2, "The license was lost."), (3, None),
             (4, "x\n\nThis work is licensed under the GNU General\nPublic License, version 3.\n\ny")]
