@@ -196,3 +196,12 @@ def test_overview_changes_and_suspended_tables(spark, scratch):
     assert [tuple(r) for r in changes] == [(dt.date(2018, 1, 1), "Mon", "SP", "changed", 2, 3, D("40.02"), D("139.02"))]
     back = monitoring.daily_changes(tables["daily_sales_metrics"], before.where("customer_state IS NULL")).collect()
     assert [(r.change, r.orders_after) for r in back] == [("removed", None)]
+
+
+def test_rows_are_written_without_another_shuffle(spark, scratch):
+    from marketlake.sources import store
+    orders = frames(spark)["orders"].repartition(3)
+    held = [n for n in orders.rdd.glom().map(len).collect() if n]
+    store.append_raw_batch(orders, scratch, "orders", 0)
+    files = store.read_raw(spark, scratch, "orders").groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == sorted(held) and len(held) > 1
