@@ -205,3 +205,18 @@ def test_rows_are_written_without_another_shuffle(spark, scratch):
     store.append_raw_batch(orders, scratch, "orders", 0)
     files = store.read_raw(spark, scratch, "orders").groupBy(F.input_file_name()).count().collect()
     assert sorted(r["count"] for r in files) == sorted(held) and len(held) > 1
+
+
+def test_joins_on_orders_reuse_the_shuffle_of_a_changed_table(spark, scratch):
+    fact = made_up_fact(spark, random.Random(3), [f"o{i}" for i in range(40)])
+    keys = fact.select("order_id").distinct().limit(5)
+    parts = (versions.write_base(fact, scratch, "order_fact"),
+             versions.write_change(fact.join(keys, "order_id", "left_semi"), keys, scratch, "order_fact"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = versions.read_parts(spark, "order_fact", parts)
+        plan = rows.join(keys, "order_id", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "coalesce(order_id" not in plan
+    assert rows.count() == fact.count()
