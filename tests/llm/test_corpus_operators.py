@@ -200,6 +200,19 @@ def test_blocks_are_passed_over_only_where_they_cannot_matter(monkeypatch):
     assert found(16) == found(1000)
 
 
+def test_pairs_of_searches_and_documents_are_scored_together(monkeypatch):
+    """Made-up texts: pairs in any order and in small portions get the scores of the whole table."""
+    monkeypatch.setattr(search, "ADDED", 5)
+    texts = ["a b c d e f g h", "a a b", "", "x", "c d x x"]
+    words = np.sort(np.concatenate([c.hashes for c in word_chunks(pa.array(list("abcdefghx")), ALPHANUMERIC)]))
+    shard = search.Shard(pa.array(texts), words, np.arange(1.0, 10.0), np.full(9, -1), 3.0)
+    terms, edges = np.array([0, 1, 2, 5, 3, 8, 0, 1, 2, 3, 4, 5, 6, 7, 8]), np.array([0, 4, 6, 6, 15])
+    near = shard.near_scores(np.repeat(np.arange(4), np.diff(edges)), terms, np.full(9, -1), np.full(4, -1.0))
+    searches, columns = np.divmod(np.random.default_rng(1).permutation(20), 5)
+    exact = shard.exact_scores(searches, shard.order[columns], terms, edges)
+    assert exact == pytest.approx(near[searches, columns], abs=1e-4) and exact.max() > 1
+
+
 def test_token_counts(spark):
     end = token_counts.WORD_END
     pieces = [tuple(p.encode()) for p in ("a", "b", "c", "ab", "abcab", "bca")] + [(*b"ab", end), (end,), (*b"cab", end)]
