@@ -176,6 +176,14 @@ def test_search_asks_for_whole_texts(spark):
     assert [r.doc_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4]
 
 
+def test_search_counts_each_term_of_a_repeated_query_once(spark):
+    """Made-up texts: a query row that stands twice finds what it finds alone."""
+    docs = spark.createDataFrame([(1, "red green"), (2, "red blue"), (3, "grey")], "doc_id long, text string")
+    query = spark.createDataFrame([(7, "red green")], "query_id long, text string")
+    once, twice = (sorted(search.keyword_search(docs, q).collect()) for q in (query, query.union(query)))
+    assert once == twice and [r.doc_id for r in once] == [1, 2]
+
+
 def test_blocks_are_passed_over_only_where_they_cannot_matter(monkeypatch):
     """Made-up texts on four topics, in many blocks: bounds must not lose any of the best."""
     draw = random.Random(3)
