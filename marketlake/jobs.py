@@ -74,10 +74,10 @@ def _derived(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     tables = _stored({t: lazy[t] for t in ("orders_enriched", "order_items_enriched")}, root)
     fact = silver.order_fact(tables["orders_enriched"], tables["order_items_enriched"],
                              raw["order_payments"], raw["order_reviews"])
-    tables |= _stored({"order_fact": fact}, root)
-    return tables | _stored({
-        "daily_sales_metrics": gold.daily_sales_metrics(tables["order_fact"]),
-        "product_performance_metrics": gold.product_performance_metrics(tables["order_fact"])}, root)
+    marked = _stored({"order_fact": gold.mark_orders(fact)}, root)["order_fact"]
+    return tables | {"order_fact": marked.drop(*gold.ORDER_MARKS)} | _stored({
+        "daily_sales_metrics": gold.daily_sales_metrics(marked),
+        "product_performance_metrics": gold.product_performance_metrics(marked)}, root)
 
 
 # ------------------------------------------------------------ tables

@@ -220,3 +220,16 @@ def test_joins_on_orders_reuse_the_shuffle_of_a_changed_table(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "coalesce(order_id" not in plan
     assert rows.count() == fact.count()
+
+
+def test_gold_tables_count_orders_without_a_shuffle_by_order(spark, scratch):
+    path = versions.write_base(made_up_fact(spark, random.Random(4), [f"o{i}" for i in range(40)]), scratch, "order_fact")
+    totals = gold.product_totals(versions.read_parts(spark, "order_fact", (path,)))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stored_rows_are_packed_with_zstd(spark, scratch):
+    path = versions.write_base(made_up_fact(spark, random.Random(5), ["o1"]), scratch, "order_fact")
+    files = [r.f for r in spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct().collect()]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
