@@ -233,3 +233,13 @@ def test_stored_rows_are_packed_with_zstd(spark, scratch):
     path = versions.write_base(made_up_fact(spark, random.Random(5), ["o1"]), scratch, "order_fact")
     files = [r.f for r in spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct().collect()]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_rows_of_unchanged_orders_are_read_from_the_old_parts_alone(spark, scratch):
+    draw = random.Random(6)
+    base = versions.write_base(made_up_fact(spark, draw, [f"o{i}" for i in range(9)]), scratch, "order_fact")
+    orders = spark.createDataFrame([("o1",), ("o2",)], "order_id string")
+    part = versions.write_change(made_up_fact(spark, draw, ["o1"]), orders, scratch, "order_fact")
+    change = incremental.fact_change(spark, (base,), (base, part), incremental.Changes(orders, orders, orders, f"{scratch}/changes"))
+    assert all(base in f for f in change.others.inputFiles())
+    assert {r.order_id for r in change.others.collect()} == {f"o{i}" for i in (0, *range(3, 9))}
