@@ -243,3 +243,27 @@ def test_rows_of_unchanged_orders_are_read_from_the_old_parts_alone(spark, scrat
     change = incremental.fact_change(spark, (base,), (base, part), incremental.Changes(orders, orders, orders, f"{scratch}/changes"))
     assert all(base in f for f in change.others.inputFiles())
     assert {r.order_id for r in change.others.collect()} == {f"o{i}" for i in (0, *range(3, 9))}
+
+
+def test_parts_are_put_together_by_order_without_a_shuffle(spark, scratch):
+    draw = random.Random(7)
+    parts = [versions.write_base(made_up_fact(spark, draw, [f"o{i}" for i in range(30)]), scratch, "order_fact")]
+    for number, ids in enumerate((range(5), range(3, 9)), start=1):
+        keys = spark.createDataFrame([(f"o{i}",) for i in ids], "order_id string")
+        parts.append(versions.write_change(made_up_fact(spark, draw, [f"o{i}" for i in ids]), keys, scratch, "order_fact", number))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = versions.read_parts(spark, "order_fact", tuple(parts))
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    newest = {i: 2 if 3 <= i < 9 else 1 if i < 5 else 0 for i in range(30)}
+    for number, path in enumerate(parts):
+        ids = [f"o{i}" for i, n in newest.items() if n == number]
+        held = spark.read.parquet(path).where(F.col("order_id").isin(ids) & F.col(versions.MARKER).isNull())
+        assert same(rows.where(F.col("order_id").isin(ids)), held)
+    # Another session knows the folders only.
+    before = rows.collect()
+    for path in parts:
+        spark.sql(f"DROP TABLE by_order_{path.rsplit('/', 1)[-1].split('-')[0]}")
+    assert sorted(versions.read_parts(spark, "order_fact", tuple(parts)).collect(), key=str) == sorted(before, key=str)
